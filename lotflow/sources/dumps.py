@@ -134,3 +134,17 @@ def quarantine_stay_dump(dump: DataFrame) -> DataFrame:
         "saida",
         F.when(bad_entry, F.lit("bad_entry")).otherwise(F.lit("bad_exit")).alias("reason"),
     )
+
+
+def stay_dump_entering(dump: DataFrame, first, last) -> DataFrame:
+    """Dump rows whose entry text falls in ``[first, last]`` by its date prefix.
+
+    A readable time text starts with its 'yyyy-MM-dd' date, so comparing the
+    raw text with the bounds selects the same readable rows as comparing the
+    parsed times, and the comparison reaches the Parquet scan as a filter.
+    Unreadable rows that pass are removed when the times are parsed.
+    """
+    import datetime as _dt
+
+    nxt = last + _dt.timedelta(days=1)
+    return dump.filter((F.col("entrada") >= F.lit(first.isoformat())) & (F.col("entrada") < F.lit(nxt.isoformat())))
