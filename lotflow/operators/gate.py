@@ -131,12 +131,23 @@ class GateRun:
     closed, with their new ``exit_ts`` and ``fee``.
     ``exit_links``: for each accepted exit, the stay it closed with that stay's
     ``entry_ts`` and ``fee``.
+    ``classified``: the valid events with outcome and segment, which all the
+    others derive from; a job that runs several actions persists it once.
     """
 
     events: DataFrame
     new_stays: DataFrame
     closed_open_stays: DataFrame
     exit_links: DataFrame
+    classified: DataFrame
+
+    def persist(self) -> "GateRun":
+        """Keeps the classified events for the several outputs a job writes."""
+        self.classified.persist()
+        return self
+
+    def unpersist(self) -> None:
+        self.classified.unpersist()
 
 
 def apply_gate_log(
@@ -250,7 +261,7 @@ def apply_gate_log(
         )
     else:
         closed_open = new_stays.limit(0)
-    return GateRun(all_events, new_stays, closed_open, links)
+    return GateRun(all_events, new_stays, closed_open, links, classified)
 
 
 def classify_gate_events(

@@ -217,8 +217,9 @@ def apply_registry_requests(
     joined = scanned.join(first_reg, ["plate", "segment"], "left")
     # The accepted registrations create the vehicles, numbered in seq order.
     creates = (F.col("action") == F.lit("register")) & ~fixed & ~initial & (F.col("seq") == F.col("_first_reg"))
-    joined = joined.withColumn("_creates", creates)
-    ids = assign_vehicle_ids(joined.filter(F.col("_creates")).select("seq"), mark, slice_rows)
+    # Several outputs and the id numbering read this frame; keep it once.
+    joined = joined.withColumn("_creates", creates).persist()
+    ids = assign_vehicle_ids(joined.filter(F.col("_creates")).select("seq"), mark, slice_rows).persist()
     seg_ids = (
         joined.filter(F.col("_creates"))
         .select("plate", "segment", "seq")
@@ -264,5 +265,5 @@ def apply_registry_requests(
         "plate",
         *[F.when(F.col("_e").isNotNull(), F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c) for c in ["model", "color", "owner", "vehicle_type"]],
     )
-    new_mark = mark + ids.count()
-    return RegistryRun(outcomes, reg, new_mark)
+    top = ids.agg(F.max("vehicle_id").alias("m")).first()["m"]
+    return RegistryRun(outcomes, reg, mark if top is None else int(top))

@@ -51,7 +51,7 @@ def run_gate_batches(
             state = spark.read.parquet(f"{run_dir}/open/{tag}")
             continue
         batch = feed.filter(within_days(F.col("ts"), day, day))
-        run = gate.apply_gate_log(batch, vehicles, state)
+        run = gate.apply_gate_log(batch, vehicles, state).persist()
         changes = run.closed_open_stays.select(*STAY_COLUMNS).unionByName(run.new_stays.select(*STAY_COLUMNS))
         changes.write.mode("overwrite").parquet(f"{run_dir}/changes/{tag}")
         written = spark.read.parquet(f"{run_dir}/changes/{tag}")
@@ -62,6 +62,7 @@ def run_gate_batches(
         still_open.write.mode("overwrite").parquet(f"{run_dir}/open/{tag}")
         spark.createDataFrame([(day,)], "day date").write.mode("overwrite").parquet(f"{run_dir}/done/{tag}")
         state = spark.read.parquet(f"{run_dir}/open/{tag}")
+        run.unpersist()
     return merge_batches(spark, history, run_dir)
 
 

@@ -166,8 +166,10 @@ def process_gate_log(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or fresh_folder(spark, "gate")
     run, merged = gate_run(Lot(spark, root))
+    run.persist()
     tables.write_table(run.events.select("event_id", "plate", "kind", "vehicle_id", "outcome"), f"{out}/outcomes")
     tables.write_stays(merged, f"{out}/stays")
+    run.unpersist()
     return tables.read_stays(spark, f"{out}/stays")
 
 
