@@ -88,3 +88,45 @@ def gate(events, plates_to_ids, open_stays, default_rate=5.0):
                 outcomes[e["event_id"]] = ("accepted", vid)
                 links[e["event_id"]] = (sid, st[3])
     return outcomes, stays, links
+
+
+def registry(vehicles, registrations, edits, deletions, vehicle_ids_with_stays, mark):
+    """Applies registry requests one by one in seq order.
+
+    ``vehicles``: plate -> vehicle_id. Returns outcomes seq -> (action, outcome, vehicle_id)
+    and the final plate -> vehicle_id map. New ids count up from ``mark``.
+    """
+    reqs = [(r["seq"], "register", r) for r in registrations]
+    reqs += [(r["seq"], "edit", r) for r in edits]
+    reqs += [(r["seq"], "delete", r) for r in deletions]
+    reqs.sort(key=lambda x: x[0])
+    current = dict(vehicles)
+    has_stays = set(vehicle_ids_with_stays)
+    next_id = mark
+    out = {}
+    for seq, action, r in reqs:
+        if action == "register":
+            fields = [r["plate"], r["model"], r["color"], r["owner"]]
+            if any(f is None or f == "" for f in fields):
+                out[seq] = (action, "missing_field", None)
+                continue
+            plate = r["plate"].upper()
+            if plate in current:
+                out[seq] = (action, "duplicate_plate", None)
+                continue
+            next_id += 1
+            current[plate] = next_id
+            out[seq] = (action, "accepted", next_id)
+        elif action == "edit":
+            vid = current.get(r["plate"])
+            out[seq] = (action, "unknown_plate", None) if vid is None else (action, "accepted", vid)
+        else:
+            vid = current.get(r["plate"])
+            if vid is None:
+                out[seq] = (action, "unknown_plate", None)
+            elif vid in has_stays:
+                out[seq] = (action, "has_stays", vid)
+            else:
+                del current[r["plate"]]
+                out[seq] = (action, "accepted", vid)
+    return out, current
