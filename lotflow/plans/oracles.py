@@ -20,8 +20,8 @@ _READABLE = (
 READABLE_STAYS = f"""
 stays AS (
   SELECT id AS stay_id, veiculo_id AS vehicle_id,
-         CAST(entrada AS TIMESTAMP) AS entry_ts,
-         CAST(saida AS TIMESTAMP) AS exit_ts,
+         TRY_CAST(entrada AS TIMESTAMP) AS entry_ts,
+         TRY_CAST(saida AS TIMESTAMP) AS exit_ts,
          CAST(printf('%.2f', valor_pago) AS DECIMAL(18,2)) AS fee
   FROM movimentacoes
   WHERE {_READABLE.format(c="entrada")} AND (saida IS NULL OR {_READABLE.format(c="saida")})
