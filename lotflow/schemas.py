@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Registry dump in the desktop program's layout (Portuguese names).
+# Registry dump in its own layout (Portuguese column names).
 VEHICLE_DUMP = T.StructType(
     [
         T.StructField("id", T.LongType()),
