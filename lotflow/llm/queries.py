@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from lotflow.llm.block_repeats import repeated_passages
 from lotflow.llm.byte_bpe import decode_tokens, encode_texts, ids_digest, read_ranks
 from lotflow.llm.contamination import find_contamination
+from lotflow.llm.language_id import fit_languages, label_languages
 from lotflow.llm.simhash import near_duplicates
 from lotflow.llm.suffix_repeats import repeated_strings
+from lotflow.llm.toxicity import fit_toxicity, score_toxicity
 from lotflow.llm.url_filter import filter_urls, url_rules
 
 #: What the crawl keeps: .org sites but for two sections of one of them, and French but not German .com pages.
@@ -93,3 +95,23 @@ def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     found = repeated_passages(docs, words=50)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+#: Score from which a document counts as toxic.
+TOXIC_SCORE = 0.3
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from labelled documents outside the held-out fold."""
+    docs, held_out = _table(spark, sf_dir, "documents").select("doc_id", "text"), _held_out(4, 2)
+    model = fit_toxicity(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, learned from the texts outside the held-out fold."""
+    docs, held_out = _table(spark, sf_dir, "documents"), _held_out(3, 1)
+    model = fit_languages(docs.where(~held_out))
+    found = label_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
