@@ -11,6 +11,7 @@ from lotflow.llm.block_repeats import repeated_passages
 from lotflow.llm.byte_bpe import decode_tokens, encode_texts, ids_digest, read_ranks
 from lotflow.llm.contamination import find_contamination
 from lotflow.llm.language_id import fit_languages, label_languages
+from lotflow.llm.neighbours import nearest_neighbours
 from lotflow.llm.simhash import near_duplicates
 from lotflow.llm.suffix_repeats import repeated_strings
 from lotflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -115,3 +116,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out))
     found = label_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
