@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotflow.llm.block_repeats import repeated_passages
 from lotflow.llm.byte_bpe import decode_tokens, encode_texts, ids_digest, read_ranks
 from lotflow.llm.contamination import find_contamination
+from lotflow.llm.html_extract import extract_text, fit_extractor
 from lotflow.llm.language_id import fit_languages, label_languages
 from lotflow.llm.neighbours import nearest_neighbours
 from lotflow.llm.simhash import near_duplicates
@@ -122,3 +123,10 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, sf_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, sf_dir, "pages")
+    found = extract_text(pages.select("page_id", "url", "html"), fit_extractor(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
