@@ -2,20 +2,22 @@
 
 A vehicle's state at a day boundary is its set of open stays, so each day's
 batch needs only that day's events and the stays left open by the previous
-batch. Each batch writes two small tables under the run folder:
+batch. Each batch writes under the run folder:
 
 * ``changes/batch=<day>``: stays the batch opened or closed, in their new form;
 * ``open/batch=<day>``: the stays open after the batch (the next batch's state);
+* ``stays``: the stays table, of which only the entry dates it touched are rewritten;
 
-and then a ``done/batch=<day>`` marker. A rerun over the same run folder
-skips batches with a marker and continues from the last one's open stays.
-The final stays table is the history with each changed stay replaced by its
-latest version, which equals applying the whole log at once.
+and then a ``done/batch=<day>`` marker. The marker holds a digest of all events
+read up to that day. A rerun skips batches whose digest still holds, so events
+that arrive late for a finished day replay that day and those after it. The
+stays table then equals applying the whole log at once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from lotflow.functions.times import within_days
 from lotflow.operators import gate
 from lotflow.schemas import STAY_COLUMNS
+from lotflow.sources.tables import read_stays, write_stays
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,9 +37,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def feed_days(feed: DataFrame) -> list[_dt.date]:
-    """The calendar days of the feed, in order (one row per day reaches the driver)."""
-    return sorted(r["day"] for r in feed.select(F.to_date("ts").alias("day")).distinct().collect())
+def feed_digests(feed: DataFrame) -> list[tuple[_dt.date, str]]:
+    """The calendar days of the feed in order, each with a digest of its events and all before (one row per day reaches the driver)."""
+    days = feed.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64(*feed.columns).cast("decimal(20,0)")).alias("hashes")
+    )
+    digest, found = "", []
+    for row in sorted(days.collect()):
+        digest = hashlib.sha256(f"{digest} {row['day']} {row['n']} {row['hashes']}".encode()).hexdigest()
+        found.append((row["day"], digest))
+    return found
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if _exists(spark, path) else None
 
 
 def run_gate_batches(
@@ -44,12 +58,22 @@ def run_gate_batches(
 ) -> DataFrame:
     """Applies ``feed`` day by day from ``history``; returns the final stays table."""
     run_dir = run_dir.rstrip("/")
+    if not _exists(spark, f"{run_dir}/started"):
+        write_stays(history, f"{run_dir}/stays", mode="overwrite")
+        spark.range(1).write.mode("overwrite").parquet(f"{run_dir}/started")
     state = gate.open_part(history)
-    for day in feed_days(feed):
+    for day, digest in feed_digests(feed):
         tag = f"batch={day.isoformat()}"
-        if _exists(spark, f"{run_dir}/done/{tag}"):
+        done = _read_or_none(spark, f"{run_dir}/done/{tag}")
+        if done is not None and done.first()["digest"] == digest:
             state = spark.read.parquet(f"{run_dir}/open/{tag}")
             continue
+        # Dates that a replaced batch had touched are noted before its changes go.
+        dates: set[_dt.date] = set()
+        for name, column in (("changes", F.to_date("entry_ts")), ("touched", F.col("day"))):
+            if (before := _read_or_none(spark, f"{run_dir}/{name}/{tag}")) is not None:
+                dates |= {r["day"] for r in before.select(column.alias("day")).distinct().collect()}
+        spark.createDataFrame([(x,) for x in sorted(dates)], "day date").write.mode("overwrite").parquet(f"{run_dir}/touched/{tag}")
         batch = feed.filter(within_days(F.col("ts"), day, day))
         run = gate.apply_gate_log(batch, vehicles, state).persist()
         changes = run.closed_open_stays.select(*STAY_COLUMNS).unionByName(run.new_stays.select(*STAY_COLUMNS))
@@ -60,17 +84,36 @@ def run_gate_batches(
             written.filter(F.col("exit_ts").isNull()).select("stay_id", "vehicle_id", "entry_ts")
         )
         still_open.write.mode("overwrite").parquet(f"{run_dir}/open/{tag}")
-        spark.createDataFrame([(day,)], "day date").write.mode("overwrite").parquet(f"{run_dir}/done/{tag}")
+        _rewrite_dates(spark, history, run_dir, day, dates | _entry_dates(written))
+        spark.createDataFrame([(digest,)], "digest string").write.mode("overwrite").parquet(f"{run_dir}/done/{tag}")
         state = spark.read.parquet(f"{run_dir}/open/{tag}")
         run.unpersist()
-    return merge_batches(spark, history, run_dir)
+    return read_stays(spark, f"{run_dir}/stays").where("stay_id is not null")
+
+
+def _entry_dates(changes: DataFrame) -> set[_dt.date]:
+    return {r["day"] for r in changes.select(F.to_date("entry_ts").alias("day")).distinct().collect()}
+
+
+def _rewrite_dates(spark: SparkSession, history: DataFrame, run_dir: str, day: _dt.date, dates: set[_dt.date]) -> None:
+    """Rewrites the stays that entered on ``dates`` from the history and the batches up to ``day``.
+
+    Nothing is read from the table itself, so a write that was cut off can be repeated.
+    """
+    if not dates:
+        return
+    own = F.to_date("entry_ts").isin(sorted(dates))
+    changes = spark.read.parquet(f"{run_dir}/changes").where((F.col("batch") <= F.lit(day)) & own)
+    merged = merge_batches(history.where(own), changes).withColumn("entry_date", F.to_date("entry_ts"))
+    # A date whose only stays came from a replaced batch has no rows now, and must not keep its old ones.
+    gone = dates - {r["entry_date"] for r in merged.select("entry_date").distinct().collect()}
+    blank = spark.createDataFrame([(x,) for x in sorted(gone)], "entry_date date")
+    merged = merged.unionByName(blank, allowMissingColumns=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entry_date").parquet(f"{run_dir}/stays")
 
 
-def merge_batches(spark: SparkSession, history: DataFrame, run_dir: str) -> DataFrame:
+def merge_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
     """History with every stay replaced by its latest batch version (one shuffle on stay id)."""
-    if not _exists(spark, f"{run_dir}/changes"):
-        return history.select(*STAY_COLUMNS)
-    changes = spark.read.parquet(f"{run_dir}/changes")
     latest = changes.groupBy("stay_id").agg(
         F.max_by(F.struct(*[c for c in STAY_COLUMNS if c != "stay_id"]), F.col("batch")).alias("_s")
     )

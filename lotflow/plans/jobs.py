@@ -10,6 +10,7 @@ fresh folder of :func:`lotflow.session.work_folder` unless given a path.
 from __future__ import annotations
 
 import datetime as _dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,19 +81,29 @@ def _report_period(end, start) -> tuple[_dt.date, _dt.date]:
 
 
 def load_vehicle_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loads the registry dump into the vehicles table (type added when missing) and writes it."""
+    """Loads the registry dump into the vehicles table (type added when missing) and writes it.
+
+    Loading again into the same ``out`` publishes a new copy of the table.
+    """
     out = out or fresh_folder(spark, "vehicles")
-    tables.write_table(Lot(spark, root).vehicles(), out)
-    return spark.read.parquet(out)
+    folder = tables.new_release(out)
+    tables.write_table(Lot(spark, root).vehicles(), folder)
+    tables.publish(spark, out, folder)
+    return spark.read.parquet(folder)
 
 
 def load_stay_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Loads the stay dump: readable stays partitioned by entry date, the rest to a quarantine."""
+    """Loads the stay dump: readable stays partitioned by entry date, the rest to a quarantine.
+
+    Both are published together, so a load can be stopped or run again.
+    """
     lot = Lot(spark, root)
     out = out or fresh_folder(spark, "stays")
-    tables.write_stays(lot.stays(), f"{out}/stays")
-    tables.write_table(dumps.quarantine_stay_dump(lot.stay_dump()), f"{out}/quarantine")
-    return tables.read_stays(spark, f"{out}/stays")
+    folder = tables.new_release(out)
+    tables.write_stays(lot.stays(), f"{folder}/stays")
+    tables.write_table(dumps.quarantine_stay_dump(lot.stay_dump()), f"{folder}/quarantine")
+    tables.publish(spark, out, folder)
+    return tables.read_stays(spark, f"{folder}/stays")
 
 
 def quarantine_stay_dump(spark: SparkSession, root: str) -> DataFrame:
@@ -105,19 +116,23 @@ def startup_dashboard(
 ) -> DataFrame:
     """Start-up: ensure both tables exist, migrate the registry, then the day's dashboard.
 
-    Tables are created in the original layout when absent, the registry gets
-    its type column when missing, and empty tables are filled from the dumps
-    once, so a second run returns the same row and changes nothing.
+    Tables are created in the original layout when absent and the registry gets
+    its type column when missing. Vehicles and stays of the dumps that the tables
+    lack are added, so a newer dump is taken up and a second run changes nothing.
     """
     location = location or fresh_folder(spark, "tables")
-    vehicles_table, stays_table = names or ("lot_vehicles_" + location.rsplit("-", 1)[-1], "lot_stays_" + location.rsplit("-", 1)[-1])
+    mark = zlib.crc32(location.encode())
+    vehicles_table, stays_table = names or (f"lot_vehicles_{mark:08x}", f"lot_stays_{mark:08x}")
     tables.create_tables(spark, location, vehicles_table, stays_table)
     tables.add_vehicle_type_column(spark, vehicles_table)
     lot = Lot(spark, root)
-    if spark.table(vehicles_table).limit(1).count() == 0:
-        lot.vehicles().select(*spark.table(vehicles_table).columns).write.insertInto(vehicles_table)
-    if spark.table(stays_table).limit(1).count() == 0:
-        tables.insert_stays(lot.stays(), stays_table)
+    stored = spark.table(vehicles_table)
+    vehicles = lot.vehicles().join(stored.select("vehicle_id"), "vehicle_id", "left_anti").select(*stored.columns)
+    stays = lot.stays().join(spark.table(stays_table).select("stay_id"), "stay_id", "left_anti")
+    if not vehicles.isEmpty():
+        vehicles.write.insertInto(vehicles_table)
+    if not stays.isEmpty():
+        tables.insert_stays(stays, stays_table)
     stays = spark.table(stays_table).select("stay_id", "vehicle_id", "entry_ts", "exit_ts", "fee")
     return metrics.dashboard(stays, day)
 
@@ -158,19 +173,24 @@ def gate_run(lot: Lot) -> tuple[gate.GateRun, DataFrame]:
 
 
 def process_gate_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The whole gate job: writes every event's outcome and the merged stays table.
+    """The whole gate job: writes every event's outcome, the merged stays table and the unreadable history rows.
 
-    The stays go to a new location, partitioned by entry date, and are read
-    back from there; the input is never overwritten. A rerun writes the same
-    table again, since every stay id comes from its own input row.
+    The stays are partitioned by entry date and read back from where they were
+    written; the input is never overwritten. The three tables go to a new
+    folder below ``out`` and are published when all are complete. A rerun, also
+    after a stop, gives the same table again, since every stay id comes from its
+    own input row.
     """
     out = out or fresh_folder(spark, "gate")
-    run, merged = gate_run(Lot(spark, root))
+    folder, lot = tables.new_release(out), Lot(spark, root)
+    run, merged = gate_run(lot)
     run.persist()
-    tables.write_table(run.events.select("event_id", "plate", "kind", "vehicle_id", "outcome"), f"{out}/outcomes")
-    tables.write_stays(merged, f"{out}/stays")
+    tables.write_table(run.events.select("event_id", "plate", "kind", "vehicle_id", "outcome"), f"{folder}/outcomes")
+    tables.write_stays(merged, f"{folder}/stays")
     run.unpersist()
-    return tables.read_stays(spark, f"{out}/stays")
+    tables.write_table(dumps.quarantine_stay_dump(lot.stay_dump()), f"{folder}/quarantine")
+    tables.publish(spark, out, folder)
+    return tables.read_stays(spark, f"{folder}/stays")
 
 
 def gate_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -558,10 +578,37 @@ def period_report_export(
         exports.export_detail(rep, f"{folder}/detail")
         exports.export_summary(rep, f"{folder}/summary", exports.period_label(first, last), vehicle_type)
         title = LISTING_TITLE.format(period=exports.period_label(first, last))
+        if vehicle_type != reports.ALL_TYPES:
+            title += f" - Tipo: {vehicle_type}"
         exports.export_listing(rep, f"{folder}/listing", title)
     return rep.select("position", "stay_id", *reports.display_columns())
 
 
+def stored_stays_report(
+    spark: SparkSession, root: str, end=_dt.date(2025, 3, 4), start=None, vehicle_type: str = reports.ALL_TYPES, out: str | None = None
+) -> DataFrame:
+    """The report screen over the stored stays table, so gate movements stand beside the older history.
+
+    ``out`` names where a gate or load job published a stays table; without it
+    the gate log is processed first. Only the period's entry dates are read. The
+    three chart series and the end date's dashboard are written beside the report.
+    """
+    if out is None:
+        out = fresh_folder(spark, "gate")
+        process_gate_log(spark, root, out)
+    stored = f"{tables.released(spark, out)}/stays"
+    first, last = _report_period(end, start)
+    rep = reports.filtered_report(tables.read_stays(spark, stored, (first, last)), Lot(spark, root).vehicles(), last, first, vehicle_type)
+    folder = fresh_folder(spark, "stored_report")
+    tables.write_table(rep, f"{folder}/report")
+    rep = spark.read.parquet(f"{folder}/report")
+    tables.write_table(metrics.revenue_by_entry_day(rep), f"{folder}/chart_revenue_by_day")
+    tables.write_table(metrics.type_distribution(rep), f"{folder}/chart_types")
+    tables.write_table(metrics.avg_hours_by_entry_day(rep), f"{folder}/chart_mean_hours")
+    tables.write_table(metrics.dashboard(tables.read_stays(spark, stored), last), f"{folder}/dashboard")
+    return rep.select("position", "stay_id", "plate", "vehicle_type", "entry_ts", "exit_ts", "hours", "fee")
+
+
 def menu_report_export(spark: SparkSession, root: str, month: str = DEFAULT_MONTH, out: str | None = None) -> DataFrame:
     """A monthly menu report: titled rows, detail export, three-line summary and text listing.
 

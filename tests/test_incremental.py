@@ -2,9 +2,11 @@ import datetime as dt
 from decimal import Decimal
 
 from lotflow.operators import gate
+from lotflow.plans import jobs
 from lotflow.plans.incremental import run_gate_batches
 from lotflow.schemas import GATE_FEED, STAYS, VEHICLES
 from lotflow.session import fresh_folder
+from lotflow.sources import tables
 
 
 def ts(s):
@@ -41,3 +43,33 @@ def test_day_batches_equal_whole_log_and_resume(spark):
     again = sorted(tuple(r) for r in run_gate_batches(spark, feed, vehicles, history, run_dir).collect())
     assert first == expected == again
     assert {r[0] for r in expected} == {500, 501, 2, 4, 6}
+
+    # Two events that arrive after their day was done: the run goes back to that day.
+    late = feed.union(
+        spark.createDataFrame(
+            [(7, ts("2024-02-01 23:30:00"), "BBB2B22", "EXIT", None), (8, ts("2024-02-01 07:00:00"), "AAA1A11", "EXIT", "2")], GATE_FEED
+        )
+    )
+    expected = sorted(tuple(r) for r in gate.process_gate_log(late, vehicles, history)[0].collect())
+    resumed = run_gate_batches(spark, late, vehicles, history, run_dir)
+    assert sorted(tuple(r) for r in resumed.collect()) == expected != first
+
+
+def test_writing_jobs_can_run_again(spark, data_dir):
+    out = fresh_folder(spark, "again")
+    first = jobs.process_gate_log(spark, f"{data_dir}/sf0.001", out)
+    again = jobs.process_gate_log(spark, f"{data_dir}/sf0.001", out)
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+    folder = tables.released(spark, out)
+    quarantine = spark.read.parquet(f"{folder}/quarantine").count()
+    dump = spark.read.parquet(f"{data_dir}/sf0.001/movimentacoes.parquet").count()
+    assert quarantine == dump - jobs.Lot(spark, f"{data_dir}/sf0.001").stays().count()
+    report = jobs.stored_stays_report(spark, f"{data_dir}/sf0.001", out=out)
+    period = again.where("entry_ts >= '2025-02-25' and entry_ts < '2025-03-05'").join(
+        jobs.Lot(spark, f"{data_dir}/sf0.001").vehicles(), "vehicle_id"
+    )
+    assert report.count() == period.count() > 0
+    for load in (jobs.load_vehicle_registry, jobs.load_stay_history):
+        assert load(spark, f"{data_dir}/sf0.001", f"{out}/load").count() == load(spark, f"{data_dir}/sf0.001", f"{out}/load").count() > 0
+    rows = [jobs.startup_dashboard(spark, f"{data_dir}/sf0.001", location=f"{out}/start up/tables").first() for _ in range(2)]
+    assert rows[0] == rows[1]
