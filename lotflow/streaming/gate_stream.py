@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lotflow.functions.money import DEFAULT_HOURLY_RATE
 from lotflow.functions.text import is_bad_rate, is_empty, parse_rate, upper_text
-from lotflow.functions.times import short_text
+from lotflow.functions.times import epoch_micros, short_text
 
 TRANSITIONS = (
     "event_id long, ts timestamp_ntz, plate string, kind string, vehicle_id long, outcome string, "
@@ -107,7 +107,7 @@ def stream_stays(events: DataFrame, vehicles: DataFrame, delay: str = "6 days",
     ``delay`` bounds how late an event may arrive after the latest time seen;
     copies of an event id within that delay count once.
     """
-    marked = events.withColumn("_wts", F.col("ts").cast("timestamp")).withWatermark("_wts", delay)
+    marked = events.withColumn("_wts", F.timestamp_micros(epoch_micros(F.col("ts")))).withWatermark("_wts", delay)
     unique = marked.dropDuplicatesWithinWatermark(["event_id"])
     typed = unique.select(
         "event_id", "ts", "_wts", upper_text(F.col("plate")).alias("plate"), "kind", "hourly_rate", F.col("plate").alias("_typed")
@@ -136,14 +136,18 @@ def stream_stays(events: DataFrame, vehicles: DataFrame, delay: str = "6 days",
     return applied.unionByName(rejected)
 
 
-def start_stays_stream(events: DataFrame, vehicles: DataFrame, out: str, checkpoint: str, delay: str = "6 days"):
-    """Appends transitions to a Parquet table; restarts from ``checkpoint``. Returns the query."""
+def start_stays_stream(events: DataFrame, vehicles: DataFrame, out: str, checkpoint: str, delay: str = "6 days", trigger: dict | None = None):
+    """Appends transitions to a Parquet table; restarts from ``checkpoint``. Returns the query.
+
+    ``trigger`` is passed to the writer, e.g. ``{"processingTime": "10 seconds"}``
+    to keep running; by default the query ends when the input is read.
+    """
     return (
         stream_stays(events, vehicles, delay)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start(out)
     )
 
@@ -167,7 +171,7 @@ def with_parked(daily: DataFrame) -> DataFrame:
     )
 
 
-def start_dashboard_stream(transitions: DataFrame, out: str, checkpoint: str):
+def start_dashboard_stream(transitions: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Keeps the daily dashboard table current; each micro-batch rewrites its few rows."""
     accepted = transitions.filter(F.col("outcome") == F.lit("accepted"))
 
@@ -179,7 +183,7 @@ def start_dashboard_stream(transitions: DataFrame, out: str, checkpoint: str):
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
@@ -200,7 +204,7 @@ def parked_list(latest: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
-def start_parked_stream(transitions: DataFrame, vehicles: DataFrame, out: str, checkpoint: str):
+def start_parked_stream(transitions: DataFrame, vehicles: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
     """Keeps the parked-vehicles table current from the transitions."""
     accepted = transitions.filter(F.col("outcome") == F.lit("accepted"))
 
@@ -212,6 +216,6 @@ def start_parked_stream(transitions: DataFrame, vehicles: DataFrame, out: str, c
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
