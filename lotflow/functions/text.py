@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A usable hourly rate after trimming spaces: optional sign, digits with an
 # optional point (or a point and digits), optional exponent.
-RATE_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+RATE_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Rates of this magnitude or more are refused: they could overflow a fee.
 RATE_LIMIT = 1e9

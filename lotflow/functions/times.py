@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # A stored time text: date, space, clock time, then an optional point and
 # one to six fraction digits, e.g. '2024-11-05 08:12:44.123456'.
-CLOCK_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+CLOCK_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 MICROS_PER_HOUR = 3.6e9
 

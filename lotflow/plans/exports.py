@@ -114,7 +114,7 @@ def listing_rows(numbered_report: DataFrame, title: str) -> DataFrame:
 def export_listing(numbered_report: DataFrame, path: str, title: str) -> DataFrame:
     """Writes the printable listing as one text file, lines in order, cells tab-separated."""
     lines = listing_rows(numbered_report, title)
-    text = lines.orderBy("line_no").select(F.array_join("cells", "\t").alias("value"))
-    # One text file: the sort is distributed, only this final write is a single task.
-    text.coalesce(1).write.mode("overwrite").text(path)
+    # One text file is one task; sorting inside it is what guarantees the line order.
+    text = lines.repartition(1).sortWithinPartitions("line_no").select(F.array_join("cells", "\t").alias("value"))
+    text.write.mode("overwrite").text(path)
     return lines
