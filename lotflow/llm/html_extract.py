@@ -41,13 +41,17 @@ def _open(markup: str) -> tuple[str, str]:
     return start, end
 
 
-def compose_page(random: np.random.Generator, texts: list[str]) -> tuple[str, list[str]]:
-    """A page in a random layout, and its main text block by block."""
+#: Stands before every block of main text in a composed page; a private-use character no text holds.
+_MAIN = "\ue000"
+
+
+def compose_page(random: np.random.Generator, texts: list[str]) -> str:
+    """A page in a random layout, its main text marked by ``_MAIN``."""
 
     def text(words: int) -> str:
         found = texts[random.integers(len(texts))].split()
         at = random.integers(max(1, len(found) - words))
-        return " ".join(found[at : at + words]).replace("&", "&amp;").replace("<", "&lt;") or "text"
+        return " ".join(found[at : at + words]).replace(_MAIN, "").replace("&", "&amp;").replace("<", "&lt;") or "text"
 
     def surrounding() -> str:
         markup, _, leaf = SURROUNDINGS[random.integers(len(SURROUNDINGS))].partition(">")
@@ -56,11 +60,11 @@ def compose_page(random: np.random.Generator, texts: list[str]) -> tuple[str, li
         leaves = [_open(leaf) for _ in range(random.integers(1, 8) if leaf else 1)]
         return start + "".join(a + text(int(random.integers(10, 60) if long else random.integers(1, 12))) + b for a, b in leaves) + end
 
-    main, parts = [], []
+    parts = []
     for k in range(int(random.integers(1, 16))):
         tag = "h1" if k == 0 and random.random() < 0.7 else random.choice(["p", "p", "p", "p", "p", "h2", "li", "blockquote", "pre", "td"])
-        main.append(text(int(random.integers(1, 120) if tag == "p" else random.integers(1, 15))))
-        parts.append(f"<{tag}>{main[-1]}</{tag}>" if random.random() < 0.9 else f"<{tag}><b>{main[-1]}</b><br></{tag}>")
+        main = _MAIN + text(int(random.integers(1, 120) if tag == "p" else random.integers(1, 15)))
+        parts.append(f"<{tag}>{main}</{tag}>" if random.random() < 0.9 else f"<{tag}><b>{main}</b><br></{tag}>")
         if random.random() < 0.06:
             parts.append(surrounding())
     if random.random() < 0.3:
@@ -69,7 +73,7 @@ def compose_page(random: np.random.Generator, texts: list[str]) -> tuple[str, li
     before = "".join(surrounding() for _ in range(random.integers(0, 5)))
     after = "".join(surrounding() for _ in range(random.integers(0, 5)))
     wrap = _open("div.page") if random.random() < 0.3 else ("", "")
-    return f"<html><body>{wrap[0]}{before}{start}{''.join(parts)}{end}{after}{wrap[1]}</body></html>", main
+    return f"<html><body>{wrap[0]}{before}{start}{''.join(parts)}{end}{after}{wrap[1]}</body></html>"
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -188,15 +192,9 @@ def labelled_layouts(texts: list[str], count: int, seed: int) -> tuple[list[np.n
     """Features and labels of composed pages."""
     random, paths, pages, labels = np.random.default_rng(seed), PathFeatures(), [], []
     for _ in range(count):
-        html, main = compose_page(random, texts)
-        blocks, features = page_blocks(html, paths)
-        left, own = [" ".join(x.replace("&amp;", "&").replace("&lt;", "<").split()) for x in main], []
-        for block in blocks:
-            own.append(bool(left) and block == left[0])
-            if own[-1]:
-                left.pop(0)
-        pages.append(features)
-        labels.append(np.array(own, np.float32))
+        html = compose_page(random, texts)
+        labels.append(np.array([x.startswith(_MAIN) for x in page_blocks(html, paths)[0]], np.float32))
+        pages.append(page_blocks(html.replace(_MAIN, ""), paths)[1])
     return pages, labels
 
 

@@ -90,10 +90,13 @@ def test_blocks_of_broken_markup():
 def test_gradients_of_the_labeller():
     pages, labels = labelled_layouts(["some words of text here."], 3, 0)
     model = BlockLabeller()
-    before = sum(np.log1p(np.exp(-np.where(y > 0, o, -o))).sum() for o, y in zip(model.odds(pages), labels))
-    model.train(pages, labels, epochs=30)
-    after = sum(np.log1p(np.exp(-np.where(y > 0, o, -o))).sum() for o, y in zip(model.odds(pages), labels))
-    assert after < before / 10
+
+    def loss():
+        return sum(np.log1p(np.exp(-np.where(y > 0, o, -o))).sum() for o, y in zip(model.odds(pages), labels))
+
+    before = loss()
+    model.train(pages, labels, epochs=60)
+    assert loss() < before / 10
 
 
 def test_main_text_of_unseen_layouts(spark):
