@@ -26,7 +26,7 @@ MAX_TERMS = 2_000
 #: Beginnings of words that count as terms, in bytes.
 STEMS = 4, 5, 6
 NEIGHBOURS = 15
-_BLOCK = 64
+_BLOCK = 256
 
 
 class _TermsOfWord(dict):
@@ -34,10 +34,14 @@ class _TermsOfWord(dict):
 
     def __init__(self, vocabulary: dict[bytes, int]):
         self.vocabulary = vocabulary
+        self.starts = {term.rstrip(b"*")[: STEMS[0]] for term in vocabulary}
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) > 500_000:
             self.clear()
+        if word[: STEMS[0]] not in self.starts:
+            self[word] = ()
+            return ()
         self[word] = found = tuple(self.vocabulary[x] for x in _terms(word) if x in self.vocabulary)
         return found
 
@@ -62,12 +66,12 @@ class ExampleIndex:
         self.labels = np.array([x[1] for x in vectors], np.float64)
         blocks = -(-len(vectors) // _BLOCK)
         self.peaks = np.zeros((len(idf), blocks))
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = defaultdict(list)
+        postings: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in range(blocks)]
         for k, (_, _, weights) in enumerate(vectors):
             for term, weight in weights.items():
-                postings[term, k // _BLOCK].append((k % _BLOCK, weight))
+                postings[k // _BLOCK][term].append((k % _BLOCK, weight))
                 self.peaks[term, k // _BLOCK] = max(self.peaks[term, k // _BLOCK], weight)
-        self.postings = {key: tuple(map(np.array, zip(*found))) for key, found in postings.items()}
+        self.postings = [{term: tuple(map(np.array, zip(*found))) for term, found in block.items()} for block in postings]
         self._terms = None
 
     def __getstate__(self):
@@ -91,10 +95,9 @@ class ExampleIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(near) == k and bounds[block] < cosines[-1] - 1e-12:
                 break
-            scores = np.zeros(_BLOCK)
-            for term in terms:
-                if (found := self.postings.get((term, int(block)))) is not None:
-                    scores[found[0]] += weights[term] * found[1]
+            own = self.postings[block]
+            places, parts = zip(*((own[t][0], own[t][1] * weights[t]) for t in terms if t in own))
+            scores = np.bincount(np.concatenate(places), np.concatenate(parts), _BLOCK)
             held = np.flatnonzero(scores)
             near, cosines = np.concatenate([near, held + block * _BLOCK]), np.concatenate([cosines, scores[held]])
             order = np.lexsort((self.docs[near], -cosines.round(12)))[:k]
