@@ -71,6 +71,11 @@ def within_days(ts: Column, first: _dt.date, last: _dt.date) -> Column:
     return (ts >= day_start(first)) & (ts < day_start(last + _dt.timedelta(days=1)))
 
 
+def hour_start(ts: Column) -> Column:
+    """The start of the clock hour of ``ts``, in plain clock fields."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+
+
 def _two(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 

@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 
 from lotflow.functions.money import DEFAULT_HOURLY_RATE, price
 from lotflow.functions.text import is_bad_rate, is_empty, parse_rate, upper_text
-from lotflow.functions.times import epoch_micros, micros_between, within_days
+from lotflow.functions.times import epoch_micros, hour_start, micros_between, within_days
 from lotflow.operators import scan
+from lotflow.session import materialized
 
 ENTRY = "ENTRY"
 EXIT = "EXIT"
@@ -47,7 +48,7 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
-def dedupe_gate_events(feed: DataFrame, slice_rows: int = scan.DEFAULT_SLICE_ROWS) -> DataFrame:
+def dedupe_gate_events(feed: DataFrame) -> DataFrame:
     """The cleaned feed: one row per event, its copy count and how late it arrived.
 
     ``late_seconds`` is the largest ``ts`` among events delivered before it
@@ -62,7 +63,7 @@ def dedupe_gate_events(feed: DataFrame, slice_rows: int = scan.DEFAULT_SLICE_ROW
         F.first("kind").alias("kind"),
         F.first("hourly_rate").alias("hourly_rate"),
     )
-    sliced = scan.add_slices(events, [], "event_id", slice_rows)
+    sliced = scan.in_slices(events, ["event_id"])
     with_max = scan.running(sliced, [], ["event_id"], [scan.Prior("_latest_before", "max", F.col("ts"))])
     late = micros_between(F.col("ts"), F.col("_latest_before")) / F.lit(1e6)
     return with_max.select(
@@ -178,20 +179,25 @@ def apply_gate_log(
     reject = F.when(is_empty(F.col("_typed")), F.lit("missing_plate")).when(
         (F.col("kind") == F.lit(EXIT)) & is_bad_rate(F.col("hourly_rate")), F.lit("invalid_rate")
     ).when(F.col("vehicle_id").isNull(), F.lit("unknown_plate"))
-    resolved = resolved.withColumn("_reject", reject).drop("_typed")
+    # Stored once: the rejected events, the running values and their slice summaries all read it.
+    resolved = materialized(
+        resolved.select(
+            "event_id",
+            "ts",
+            "plate",
+            "kind",
+            "hourly_rate",
+            "vehicle_id",
+            reject.alias("_reject"),
+            scan.slice_of(epoch_micros(F.col("ts")), F.col(scan.WIDTH)).alias(scan.SLICE),
+        ),
+        "resolved_events",
+    )
 
     rejected = resolved.filter(F.col("_reject").isNotNull()).select(
         "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", F.col("_reject").alias("outcome")
     )
-    valid = resolved.filter(F.col("_reject").isNull()).select(
-        "event_id",
-        "ts",
-        "plate",
-        "kind",
-        "hourly_rate",
-        "vehicle_id",
-        scan.slice_of(epoch_micros(F.col("ts")), F.col(scan.WIDTH)).alias(scan.SLICE),
-    )
+    valid = resolved.filter(F.col("_reject").isNull()).drop("_reject")
 
     is_exit = F.when(F.col("kind") == F.lit(EXIT), F.lit(1)).otherwise(F.lit(0))
     priors = [scan.Prior("segment", "sum", is_exit), scan.Prior("_prev_kind", "last", F.col("kind"))]
@@ -385,3 +391,53 @@ def unknown_plate_report(feed: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     return per_plate.join(vehicles.select("plate"), "plate", "left_anti")
+
+
+def gate_traffic_by_hour(run: GateRun, readings: DataFrame) -> DataFrame:
+    """Accepted entries and exits, refused events and vehicles inside, per gate and clock hour with an event.
+
+    ``readings`` (``event_id, gate``) names each event's gate; events without one
+    form a group with gate NULL. A vehicle is inside by the gate it came in by,
+    whichever gate it leaves by.
+    """
+    accepted = F.col("outcome") == F.lit("accepted")
+    entry, exit_ = accepted & (F.col("kind") == F.lit(ENTRY)), accepted & (F.col("kind") == F.lit(EXIT))
+    events = run.events.select(
+        "event_id", "ts", entry.cast("int").alias("entries"), exit_.cast("int").alias("exits"), (~accepted).cast("int").alias("refused"),
+        F.lit(1).alias("events"), entry.cast("int").alias("inside"),
+    )
+    # A stay carries the id of its entry event, and so that event's gate.
+    left = run.new_stays.filter(F.col("exit_ts").isNotNull()).select(
+        F.col("stay_id").alias("event_id"), F.col("exit_ts").alias("ts"), *[F.lit(0).alias(c) for c in ["entries", "exits", "refused", "events"]],
+        F.lit(-1).alias("inside"),
+    )
+    moves = events.unionByName(left).join(readings.select("event_id", "gate"), "event_id", "left")
+    counts = ["entries", "exits", "refused", "events", "inside"]
+    hourly = moves.groupBy("gate", hour_start(F.col("ts")).alias("hour")).agg(*[F.sum(c).alias(c) for c in counts])
+    upto = Window.partitionBy("gate").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hourly.withColumn("inside", F.sum("inside").over(upto)).filter(F.col("events") > F.lit(0)).select("gate", "hour", "entries", "exits", "refused", "inside")
+
+
+def _core_variants(plate: F.Column) -> F.Column:
+    """A plate's core and the core without each one of its characters."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(plate)), lambda i: F.concat(F.substring(plate, F.lit(1), i - 1), F.substring(plate, i + 1, F.length(plate))))
+    return F.array_distinct(F.concat(F.array(plate), shorter))
+
+
+def match_misread_plates(feed: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Unknown gate plates with the registered vehicles they may be misreadings of.
+
+    A plate's core is its upper-cased letters A-Z and digits. Cores match when they
+    are equal or one replaced, added or removed character apart. Such cores share
+    themselves or a form with one character removed, so an equi-join on those
+    forms finds every match, and the edit distance confirms it.
+    """
+    core = F.regexp_replace(upper_text(F.col("plate")), "[^A-Z0-9]", "")
+    unknown = unknown_plate_report(feed, vehicles).select("plate", "events", core.alias("_seen")).filter(F.col("_seen") != F.lit(""))
+    known = vehicles.select("vehicle_id", F.col("plate").alias("registered_plate"), core.alias("_core")).filter(F.col("_core") != F.lit(""))
+    pairs = unknown.withColumn("_form", F.explode(_core_variants(F.col("_seen")))).join(
+        known.withColumn("_form", F.explode(_core_variants(F.col("_core")))), "_form"
+    )
+    distance = F.levenshtein(F.col("_seen"), F.col("_core"))
+    near = pairs.select("plate", "vehicle_id", "registered_plate", distance.cast("int").alias("distance"), "events")
+    return near.filter(F.col("distance") <= F.lit(1)).dropDuplicates(["plate", "vehicle_id"])

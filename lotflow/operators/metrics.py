@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.functions.money import MONEY, one_decimal
-from lotflow.functions.times import as_date, report_hours, within_days
+from lotflow.functions.times import as_date, epoch_micros, hour_start, micros_between, report_hours, within_days
 
 
 def _zero() -> Column:
@@ -120,10 +120,6 @@ def _calendar(stays: DataFrame) -> DataFrame:
     return bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
 
 
-def _entries_by_day(stays: DataFrame) -> DataFrame:
-    return stays.groupBy(F.to_date("entry_ts").alias("day")).agg(F.count(F.lit(1)).alias("entries"))
-
-
 def _exits_by_day(stays: DataFrame) -> DataFrame:
     closed = stays.filter(F.col("exit_ts").isNotNull())
     return closed.groupBy(F.to_date("exit_ts").alias("day")).agg(
@@ -132,14 +128,71 @@ def _exits_by_day(stays: DataFrame) -> DataFrame:
 
 
 def dashboard_by_day(stays: DataFrame) -> DataFrame:
-    """The dashboard's entries, exits and revenue for every day of the history at once."""
-    days = _calendar(stays).join(_entries_by_day(stays), "day", "left").join(_exits_by_day(stays), "day", "left")
-    return days.select(
-        "day",
-        F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
-        F.coalesce("exits", F.lit(0)).cast("long").alias("exits"),
-        F.coalesce("revenue", _zero()).cast(MONEY).alias("revenue"),
+    """The dashboard's entries, exits and revenue for every day of the history at once.
+
+    Each stay counts once on its entry day and once on its exit day, in one pass;
+    days without either are filled in up to the next day that has one.
+    """
+    moves = stays.select(
+        F.inline(
+            F.array(
+                F.struct(F.to_date("entry_ts").alias("day"), F.lit(1).alias("entry"), F.lit(0).alias("exit"), F.lit(None).cast(MONEY).alias("fee")),
+                F.struct(F.to_date("exit_ts").alias("day"), F.lit(0).alias("entry"), F.lit(1).alias("exit"), F.col("fee")),
+            )
+        )
+    )
+    daily = moves.filter(F.col("day").isNotNull()).groupBy("day").agg(
+        F.sum("entry").alias("entries"), F.sum("exit").alias("exits"), _money_sum(F.col("fee")).alias("revenue")
+    )
+    # One row per calendar day from here on, so the ordered window is small.
+    upto = F.date_sub(F.lead("day").over(Window.orderBy("day")), 1)
+    filled = daily.withColumn("_upto", F.coalesce(upto, F.col("day"))).withColumn("_day", F.explode(F.sequence("day", "_upto")))
+    busy = F.col("_day") == F.col("day")
+    return filled.select(
+        F.col("_day").alias("day"),
+        F.when(busy, F.col("entries")).otherwise(F.lit(0)).cast("long").alias("entries"),
+        F.when(busy, F.col("exits")).otherwise(F.lit(0)).cast("long").alias("exits"),
+        F.when(busy, F.col("revenue")).otherwise(_zero()).cast(MONEY).alias("revenue"),
+    )
+
+
+def peak_occupancy_by_day(stays: DataFrame) -> DataFrame:
+    """For each day the most stays parked at once, when that was first reached, and the mean number parked.
+
+    A stay is parked from its entry until just before its exit; one that exits at
+    or before its entry never is. Changes are summed per instant, followed within
+    each hour, and carried from hour to hour, so no task holds a whole day.
+    """
+    parked = stays.filter(F.col("exit_ts").isNull() | (F.col("exit_ts") > F.col("entry_ts")))
+    changes = parked.select(
+        F.inline(F.array(F.struct(F.col("entry_ts").alias("ts"), F.lit(1).alias("change")), F.struct(F.col("exit_ts").alias("ts"), F.lit(-1).alias("change"))))
+    ).filter(F.col("ts").isNotNull())
+    # Every hour of the calendar starts with a change of nothing.
+    hour_starts = _calendar(stays).select(
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h"), F.col("day").cast("timestamp_ntz").alias("_d")
+    ).select((F.col("_d") + F.make_dt_interval(hours=F.col("_h"))).alias("ts"), F.lit(0).alias("change"))
+    levels = changes.unionByName(hour_starts).groupBy("ts").agg(F.sum("change").alias("change"))
+    levels = levels.withColumn("hour", hour_start(F.col("ts")))
+    in_hour = Window.partitionBy("hour").orderBy("ts")
+    hour_end = F.col("hour") + F.make_dt_interval(hours=F.lit(1))
+    levels = levels.select(
+        "hour",
+        "ts",
+        "change",
+        F.sum("change").over(in_hour).alias("level"),
+        micros_between(F.col("ts"), F.coalesce(F.lead("ts").over(in_hour), hour_end)).alias("micros"),
+    )
+    first_peak = F.struct(F.col("level"), (F.lit(0) - epoch_micros(F.col("ts"))).alias("early"), F.col("ts"))
+    hours = levels.groupBy("hour").agg(
+        F.sum("change").alias("change"), F.max(first_peak).alias("top"), F.sum(F.col("level") * F.col("micros")).alias("area")
     )
+    # 24 rows per calendar day, so this ordered window is small.
+    carried = F.coalesce(F.sum("change").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    hours = hours.withColumn("_carried", carried)
+    return hours.groupBy(F.to_date("hour").alias("day")).agg(
+        F.max(F.struct((F.col("top.level") + F.col("_carried")).alias("level"), F.col("top.early").alias("early"), F.col("top.ts").alias("ts"))).alias("top"),
+        (F.sum(F.col("area") + F.col("_carried") * F.lit(3_600_000_000)) / F.lit(86_400_000_000)).alias("mean_parked"),
+    ).select("day", F.col("top.level").cast("long").alias("peak"), F.col("top.ts").alias("peak_ts"), "mean_parked")
 
 
 def occupancy_at_day_end(stays: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lotflow.functions.text import is_empty, upper_text
 from lotflow.operators import scan
 from lotflow.operators.reports import numbered
+from lotflow.session import materialized
 from lotflow.sources.dumps import DEFAULT_VEHICLE_TYPE
 
 TEXT_FIELDS = ["plate", "model", "color", "owner"]
@@ -71,13 +72,13 @@ def high_water_mark(vehicles: DataFrame, stay_dump: DataFrame | None = None, sto
     return ids.agg(mark.cast("long").alias("mark"))
 
 
-def assign_vehicle_ids(accepted: DataFrame, mark: int, slice_rows: int = scan.DEFAULT_SLICE_ROWS) -> DataFrame:
+def assign_vehicle_ids(accepted: DataFrame, mark: int) -> DataFrame:
     """New vehicle ids ``mark + 1, mark + 2, ...`` in ``seq`` order.
 
     Ids increase with ``seq`` and do not depend on partitioning; counting the
     earlier requests is spread over ``seq`` ranges instead of one task.
     """
-    ranked = numbered(accepted.select("seq"), [F.col("seq")], F.col("seq"), slice_rows)
+    ranked = numbered(accepted.select("seq"), [F.col("seq")])
     return ranked.select("seq", (F.col("position") + F.lit(mark)).cast("long").alias("vehicle_id"))
 
 
@@ -85,9 +86,7 @@ def _mark_value(mark: DataFrame | int) -> int:
     return mark if isinstance(mark, int) else int(mark.first()["mark"])
 
 
-def register_vehicles(
-    vehicles: DataFrame, requests: DataFrame, mark: DataFrame | int, slice_rows: int = scan.DEFAULT_SLICE_ROWS
-) -> tuple[DataFrame, DataFrame]:
+def register_vehicles(vehicles: DataFrame, requests: DataFrame, mark: DataFrame | int) -> tuple[DataFrame, DataFrame]:
     """Inserts requested vehicles whose plates are new; returns ``(outcomes, registry)``.
 
     In ``seq`` order: ``missing_field``; ``duplicate_plate`` when the
@@ -99,7 +98,7 @@ def register_vehicles(
     firsts = valid.groupBy("plate").agg(F.min("seq").alias("_first"))
     known = vehicles.select("plate", F.lit(True).alias("_known"))
     winners = firsts.join(known, "plate", "left_anti").select(F.col("_first").alias("seq"))
-    ids = assign_vehicle_ids(winners, _mark_value(mark), slice_rows)
+    ids = assign_vehicle_ids(winners, _mark_value(mark))
     vtype = F.coalesce(F.col("vehicle_type"), F.lit(DEFAULT_VEHICLE_TYPE))
     out = reqs.join(ids, "seq", "left").select(
         "seq",
@@ -171,11 +170,15 @@ def force_delete_vehicles(vehicles: DataFrame, deletions: DataFrame) -> DataFram
 
 @dataclass
 class RegistryRun:
-    """Outcome per request (``seq, action, outcome, vehicle_id``), the final registry and the new mark."""
+    """Outcome per request (``seq, action, outcome, vehicle_id``), the final registry and the new mark.
+
+    ``accepted`` holds the accepted requests with the attributes they set.
+    """
 
     outcomes: DataFrame
     vehicles: DataFrame
     mark: int
+    accepted: DataFrame
 
 
 def apply_registry_requests(
@@ -217,9 +220,9 @@ def apply_registry_requests(
     joined = scanned.join(first_reg, ["plate", "segment"], "left")
     # The accepted registrations create the vehicles, numbered in seq order.
     creates = (F.col("action") == F.lit("register")) & ~fixed & ~initial & (F.col("seq") == F.col("_first_reg"))
-    # Several outputs and the id numbering read this frame; keep it once.
-    joined = joined.withColumn("_creates", creates).persist()
-    ids = assign_vehicle_ids(joined.filter(F.col("_creates")).select("seq"), mark, slice_rows).persist()
+    # Several outputs and the id numbering read this frame.
+    joined = materialized(joined.withColumn("_creates", creates), "registry_requests")
+    ids = assign_vehicle_ids(joined.filter(F.col("_creates")).select("seq"), mark)
     seg_ids = (
         joined.filter(F.col("_creates"))
         .select("plate", "segment", "seq")
@@ -266,4 +269,35 @@ def apply_registry_requests(
         *[F.when(F.col("_e").isNotNull(), F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c) for c in ["model", "color", "owner", "vehicle_type"]],
     )
     top = ids.agg(F.max("vehicle_id").alias("m")).first()["m"]
-    return RegistryRun(outcomes, reg, mark if top is None else int(top))
+    return RegistryRun(outcomes, reg, mark if top is None else int(top), acc)
+
+
+def registry_history(
+    vehicles: DataFrame, run: RegistryRun, request_times: DataFrame, slice_rows: int = scan.DEFAULT_SLICE_ROWS
+) -> DataFrame:
+    """Every version of each plate's attributes, with the requests that set and ended it and their times.
+
+    The stored vehicles are first versions, and every accepted registration or
+    edit sets another. The plate's next accepted request ends it. Versions are
+    counted per exact plate, on through a deletion and a new registration.
+    """
+    made = F.when(F.col("action") == F.lit("register"), F.coalesce("vehicle_type", F.lit(DEFAULT_VEHICLE_TYPE))).otherwise(F.col("vehicle_type"))
+    stored = vehicles.select(*VEHICLE_COLUMNS, F.lit(None).cast("long").alias("set_seq"), F.lit("stored").alias("action"))
+    steps = stored.unionByName(run.accepted.withColumn("vehicle_type", made).select(*VEHICLE_COLUMNS, F.col("seq").alias("set_seq"), "action"))
+    # Stored vehicles come before every request.
+    steps = steps.withColumn("_first", F.col("set_seq").isNotNull()).withColumn("_pos", F.coalesce("set_seq", F.lit(0)))
+    sets = F.when(F.col("action") != F.lit("delete"), F.lit(1)).otherwise(F.lit(0))
+    counted = scan.running(
+        materialized(scan.add_slices(steps, ["plate"], "_pos", slice_rows), "registry_steps"),
+        ["plate"],
+        ["_first", "_pos"],
+        [scan.Prior("_step", "sum", F.lit(1)), scan.Prior("_versions", "sum", sets)],
+    )
+    ends = counted.select("plate", (F.col("_step") - F.lit(1)).alias("_step"), F.col("set_seq").alias("end_seq"))
+    times = request_times.select("seq", "ts")
+    versions = counted.filter(F.col("action") != F.lit("delete")).join(ends, ["plate", "_step"], "left")
+    versions = versions.join(times.toDF("set_seq", "set_ts"), "set_seq", "left").join(times.toDF("end_seq", "end_ts"), "end_seq", "left")
+    return versions.select(
+        "plate", (F.col("_versions") + F.lit(1)).cast("long").alias("version"), *[c for c in VEHICLE_COLUMNS if c != "plate"],
+        "set_seq", "set_ts", "end_seq", "end_ts",
+    )

@@ -73,24 +73,19 @@ def monthly_report(stays: DataFrame, vehicles: DataFrame, month: str, layout: st
     return range_report(stays, vehicles, first, last, layout)
 
 
-def numbered(df: DataFrame, order: list[Column], position: Column, slice_rows: int = scan.DEFAULT_SLICE_ROWS) -> DataFrame:
+def numbered(df: DataFrame, order: list[Column]) -> DataFrame:
     """Adds ``position`` (1, 2, ...) in the given order and sorts by it.
 
-    ``position`` must be a number that never decreases along ``order``; it is
-    used to cut the rows into ranges, so the count of earlier rows is computed
-    in many tasks instead of one global window.
+    The rows are sorted into ranges and stored once; each range counts its own
+    rows and adds the number of rows in earlier ranges.
     """
-    cols = df.columns
-    keyed = df.select("*", *[o.alias(f"_o{i}") for i, o in enumerate(order)], position.alias("_pos"))
-    sliced = scan.add_slices(keyed, [], "_pos", slice_rows)
-    order_names = [f"_o{i}" for i in range(len(order))]
-    counted = scan.running(sliced, [], order_names, [scan.Prior("_before", "sum", F.lit(1))])
-    return counted.select((F.col("_before") + F.lit(1)).cast("long").alias("position"), *cols).orderBy("position")
+    names = [f"_o{i}" for i in range(len(order))]
+    sliced = scan.in_slices(df.select("*", *[o.alias(n) for o, n in zip(order, names)]), names)
+    counted = scan.running(sliced, [], names, [scan.Prior("_before", "sum", F.lit(1))])
+    return counted.select((F.col("_before") + F.lit(1)).cast("long").alias("position"), *df.columns).orderBy("position")
 
 
-def filtered_report(
-    stays: DataFrame, vehicles: DataFrame, end, start=None, vehicle_type: str = ALL_TYPES, slice_rows: int = scan.DEFAULT_SLICE_ROWS
-) -> DataFrame:
+def filtered_report(stays: DataFrame, vehicles: DataFrame, end, start=None, vehicle_type: str = ALL_TYPES) -> DataFrame:
     """The main report: stays entering in ``[start, end]``, optionally of one type, newest first.
 
     ``start`` defaults to ``end`` minus 7 days (eight dates). ``'Todos'`` means
@@ -102,21 +97,15 @@ def filtered_report(
     rows = range_report(stays, vehicles, first, last, "full")
     if vehicle_type != ALL_TYPES:
         rows = rows.filter(F.col("vehicle_type") == F.lit(vehicle_type))
-    # Newest first: the negated entry time never decreases along the order.
-    return numbered(
-        rows,
-        [F.lit(0) - epoch_micros(F.col("entry_ts")), F.col("stay_id")],
-        F.lit(0) - epoch_micros(F.col("entry_ts")),
-        slice_rows,
-    )
+    return numbered(rows, [F.lit(0) - epoch_micros(F.col("entry_ts")), F.col("stay_id")])
 
 
-def stay_history(stays: DataFrame, vehicles: DataFrame, day=None, slice_rows: int = scan.DEFAULT_SLICE_ROWS) -> DataFrame:
+def stay_history(stays: DataFrame, vehicles: DataFrame, day=None) -> DataFrame:
     """Compact rows, oldest entry first, for one entry day or for all time."""
     if day is not None:
         stays = entered_between(stays, as_date(day), as_date(day))
     rows = _layout(stay_details(stays, vehicles), "compact")
-    return numbered(rows, [epoch_micros(F.col("entry_ts")), F.col("stay_id")], epoch_micros(F.col("entry_ts")), slice_rows)
+    return numbered(rows, [F.col("entry_ts"), F.col("stay_id")])
 
 
 def dash_or(value: Column, text: Column) -> Column:

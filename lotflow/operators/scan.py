@@ -15,7 +15,11 @@ slice. The result equals the plain window exactly; only the work is spread.
 Slice widths come from a cheap partial aggregate of the key's row count and
 position range: a key with ``n`` rows over positions ``[lo, hi]`` gets slices
 of ``(hi - lo + 1) * slice_rows / n`` positions, so about ``slice_rows`` rows
-each when positions are spread evenly.
+each when positions are spread evenly. Without a key, :func:`in_slices` cuts the
+global order into even ranges.
+
+The rows are read twice, for the values and for the slice summaries: pass a
+stored table when they are costly to compute.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotflow.session import materialized
+
 # Rows above which a key is split into slices; also the target slice size.
 DEFAULT_SLICE_ROWS = 1_000_000
 
@@ -65,16 +71,20 @@ def slice_of(position: Column, width: Column) -> Column:
 
 def add_slices(df: DataFrame, keys: list[str], position: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Adds the slice column, measuring key sizes on ``df`` itself."""
-    if not keys:
-        stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(position).alias("lo"), F.max(position).alias("hi")).first()
-        if stats is None or stats["n"] <= slice_rows:
-            return df.withColumn(SLICE, F.lit(0).cast("long"))
-        width = max(1, -(-((stats["hi"] - stats["lo"] + 1) * slice_rows) // stats["n"]))
-        return df.withColumn(SLICE, slice_of(F.col(position), F.lit(width)))
     widths = slice_widths(df, keys, position, slice_rows)
     return df.join(widths, keys, "left").withColumn(SLICE, slice_of(F.col(position), F.col(WIDTH))).drop(WIDTH)
 
 
+def in_slices(df: DataFrame, order: list[str]) -> DataFrame:
+    """The rows of one global order with a slice column: the ranges of about equal size that Spark sorts them into.
+
+    The ranges follow the sampled rows, so clustered or far-off values leave
+    them even. They are stored, since a second sort could cut them elsewhere.
+    """
+    ranged = df.repartitionByRange(*[F.col(c) for c in order])
+    return materialized(ranged.withColumn(SLICE, F.spark_partition_id().cast("long")), "slices")
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], priors: list[Prior], key_table: DataFrame | None = None) -> DataFrame:
     """Adds each :class:`Prior` as a column; ``df`` must carry the slice column.
 
@@ -84,8 +94,6 @@ def running(df: DataFrame, keys: list[str], order: list[str], priors: list[Prior
     never joined on the bare, possibly skewed, key.
     """
     local_keys = [*keys, SLICE]
-    # Hash the rows on (key, slice), even if an earlier join left them hashed on the key.
-    shuffled = df.repartition(*[F.col(k) for k in local_keys])
     before = Window.partitionBy(*local_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     order_struct = F.struct(*[F.col(c) for c in order])
 
@@ -103,10 +111,11 @@ def running(df: DataFrame, keys: list[str], order: list[str], priors: list[Prior
             summary_aggs.append(F.max_by(p.value, F.when(p.value.isNotNull(), order_struct)).alias(f"_s_{p.name}"))
         else:
             raise ValueError(f"unknown running value {p.how!r}")
-    rows = shuffled.select("*", *local_cols)
+    # Hash the rows on (key, slice), even if an earlier join left them hashed on the key.
+    rows = df.repartition(*[F.col(k) for k in local_keys]).select("*", *local_cols)
 
-    # The summary reads the same shuffle output as the window, so the rows move once.
-    summary = shuffled.groupBy(*local_keys).agg(*summary_aggs)
+    # Aggregated before it is shuffled, so only the summary rows move here.
+    summary = df.groupBy(*local_keys).agg(*summary_aggs)
     # Few rows per key here: one per slice. With no key this is one small partition.
     by_key = Window.partitionBy(*keys) if keys else Window
     earlier_slices = by_key.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

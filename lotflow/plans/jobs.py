@@ -19,6 +19,7 @@ from lotflow.functions.money import DEFAULT_HOURLY_RATE, price
 from lotflow.functions.times import as_date, billed_hours, month_bounds, report_hours
 from lotflow.operators import gate, metrics, quality, registry, reports, tickets
 from lotflow.plans import exports
+from lotflow.schemas import GATE_READINGS, REQUEST_TIMES
 from lotflow.session import fresh_folder
 from lotflow.sources import dumps, tables
 
@@ -67,6 +68,12 @@ class Lot:
     def deletions(self) -> DataFrame:
         return dumps.read_plate_requests(self.spark, self.path("deletions"))
 
+    def request_times(self) -> DataFrame:
+        return self.spark.read.schema(REQUEST_TIMES).parquet(self.path("request_times"))
+
+    def gate_readings(self) -> DataFrame:
+        return self.spark.read.schema(GATE_READINGS).parquet(self.path("gate_readings"))
+
 
 def _range(start, end) -> tuple[_dt.date, _dt.date]:
     return as_date(start), as_date(end)
@@ -237,6 +244,19 @@ def check_out(spark: SparkSession, root: str, day=DEFAULT_GATE_DAY, out: str | N
     return spark.read.parquet(f"{out}/outcomes").select("event_id", "vehicle_id", "outcome", "stay_id", "fee")
 
 
+def gate_traffic_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Throughput and vehicles inside per gate and hour of the gate log, continuing from the history."""
+    lot = Lot(spark, root)
+    run, _ = gate_run(lot)
+    return gate.gate_traffic_by_hour(run, lot.gate_readings())
+
+
+def match_misread_plates(spark: SparkSession, root: str) -> DataFrame:
+    """Registered vehicles that the unknown plates of the gate log may be misreadings of."""
+    lot = Lot(spark, root)
+    return gate.match_misread_plates(lot.feed(), lot.vehicles())
+
+
 def unknown_plate_report(spark: SparkSession, root: str) -> DataFrame:
     lot = Lot(spark, root)
     return gate.unknown_plate_report(lot.feed(), lot.vehicles())
@@ -387,6 +407,10 @@ def revenue_by_exit_day(spark: SparkSession, root: str) -> DataFrame:
     return metrics.revenue_by_exit_day(Lot(spark, root).stays())
 
 
+def peak_occupancy_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.peak_occupancy_by_day(Lot(spark, root).stays())
+
+
 def occupancy_at_day_end(spark: SparkSession, root: str) -> DataFrame:
     return metrics.occupancy_at_day_end(Lot(spark, root).stays())
 
@@ -496,6 +520,15 @@ def apply_registry_requests(spark: SparkSession, root: str, out: str | None = No
     return spark.read.parquet(f"{out}/outcomes")
 
 
+def registry_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of each vehicle's attributes over the registry requests, written as a table."""
+    lot = Lot(spark, root)
+    run = registry.apply_registry_requests(lot.vehicles(), lot.registrations(), lot.edits(), lot.deletions(), lot.stay_dump())
+    out = out or fresh_folder(spark, "registry_history")
+    tables.write_table(registry.registry_history(lot.vehicles(), run, lot.request_times()), out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- tickets and exports
 
 
@@ -559,6 +592,13 @@ def export_listing(
     return exports.export_listing(rep, f"{out}/{exports.export_name(first, last, vehicle_type)}", title)
 
 
+def export_reports_by_type(spark: SparkSession, root: str, end=DEFAULT_RANGE[1], start=None, out: str | None = None) -> DataFrame:
+    """The period's report exported for every vehicle type at once, and for all types together."""
+    rep, first, last = _filtered(spark, root, end, start, reports.ALL_TYPES)
+    out = out or fresh_folder(spark, "exports_by_type")
+    return exports.export_reports_by_type(rep, first, last, LISTING_TITLE.format(period=""), out)
+
+
 def period_report_export(
     spark: SparkSession, root: str, end=DEFAULT_RANGE[1], start=None, vehicle_type: str = reports.ALL_TYPES, out: str | None = None
 ) -> DataFrame:
@@ -624,7 +664,7 @@ def menu_report_export(spark: SparkSession, root: str, month: str = DEFAULT_MONT
     folder = f"{out}/relatorio_mensal_{first.strftime('%Y%m')}"
     exports.export_detail(rep, f"{folder}/detail")
     exports.export_summary(rep, f"{folder}/summary", label)
-    numbered = reports.numbered(rep, [F.col("stay_id")], F.col("stay_id"))
+    numbered = reports.numbered(rep, [F.col("stay_id")])
     exports.export_listing(numbered, f"{folder}/listing", title)
     return rep.select(F.lit(title).alias("title"), *reports.FULL)
 

@@ -317,6 +317,24 @@ SELECT s.stay_id, concat_ws({_NL}, '==== TICKET DE SAÍDA ====', 'Placa: ' || co
        repeat('=', 32)) AS ticket
 FROM stays s JOIN veiculos v ON v.id = s.vehicle_id WHERE s.exit_ts IS NOT NULL"""
 
+# The level is counted at every entry and at each midnight; the mean is the time parked within the day.
+PEAK_OCCUPANCY_BY_DAY_SQL = f"""{STAYS_ONLY},
+parked AS (SELECT * FROM stays WHERE exit_ts IS NULL OR exit_ts > entry_ts),
+days AS (
+  SELECT unnest(generate_series(least(min(entry_ts::DATE), min(exit_ts::DATE))::TIMESTAMP,
+                                greatest(max(entry_ts::DATE), max(exit_ts::DATE))::TIMESTAMP, INTERVAL 1 DAY)) AS d FROM stays
+),
+instants AS (SELECT d, d AS t FROM days UNION SELECT entry_ts::DATE::TIMESTAMP, entry_ts FROM parked),
+levels AS (
+  SELECT d, t, (SELECT count(*) FROM parked WHERE entry_ts <= t AND (exit_ts IS NULL OR t < exit_ts)) AS n FROM instants
+),
+means AS (
+  SELECT d, sum(epoch_us(least(coalesce(exit_ts, d + INTERVAL 1 DAY), d + INTERVAL 1 DAY)) - epoch_us(greatest(entry_ts, d))) / 8.64e10 AS m
+  FROM days JOIN parked ON entry_ts < d + INTERVAL 1 DAY AND (exit_ts IS NULL OR exit_ts > d) GROUP BY d
+),
+peaks AS (SELECT d, max(n) AS n, arg_max(t, (n, -epoch_us(t))) AS t FROM levels GROUP BY d)
+SELECT d::DATE AS day, n AS peak, t AS peak_ts, coalesce(m, 0) AS mean_parked FROM peaks LEFT JOIN means USING (d)"""
+
 EXPORT_SUMMARY_SQL = f"""{DETAILS}, {DEFAULT_RANGE_ROWS},
 t AS (SELECT count(*) AS n, CAST(coalesce(sum(fee), 0) AS DECIMAL(18,2)) AS r FROM report)
 SELECT 1 AS position, 'Período' AS metric, '23/01/2025 a 30/01/2025' AS value
@@ -338,6 +356,7 @@ WHERE s.entry_ts >= TIMESTAMP '2025-01-23' AND s.entry_ts < TIMESTAMP '2025-01-3
 def oracle_queries() -> dict[str, str]:
     """Query name to its SQL statement, for the jobs that SQL can state."""
     return {
+        "peak_occupancy_by_day": PEAK_OCCUPANCY_BY_DAY_SQL,
         "stay_details": STAY_DETAILS_SQL,
         "stay_hours": STAY_HOURS_SQL,
         "price_stays": PRICE_STAYS_AT_5_SQL,

@@ -53,6 +53,12 @@ VEHICLE_REQUESTS = T.StructType(
 # Delete requests.
 PLATE_REQUESTS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("plate", T.StringType())])
 
+# When each registry request was sent.
+REQUEST_TIMES = T.StructType([T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampNTZType())])
+
+# The gate at which each event was read.
+GATE_READINGS = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("gate", T.StringType())])
+
 # The registry table.
 VEHICLES = T.StructType(
     [

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution re-plans joins by their measured size (a size-checked
 # broadcast with sort-merge beyond it), splits skewed join partitions and
@@ -31,13 +32,15 @@ def build_session(master: str | None = None, app_name: str = "lotflow", conf: di
 def work_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their intermediate and output tables below it. Only when the
-    setting is absent (a local run or a test) is a fresh local folder created
-    and set.
+    Jobs write their intermediate and output tables below it. When the setting
+    is absent, a local session gets a fresh local folder; on a cluster, whose
+    machines would not see each other's files there, this is an error.
     """
     found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if found:
         return found.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster shares")
     path = tempfile.mkdtemp(prefix="lotflow-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -46,6 +49,11 @@ def work_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job below :func:`work_folder`."""
-    import uuid
-
     return f"{work_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once as a table in the work folder and read again, for plans that branch on them."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

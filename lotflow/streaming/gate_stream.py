@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lotflow.functions.money import DEFAULT_HOURLY_RATE
 from lotflow.functions.text import is_bad_rate, is_empty, parse_rate, upper_text
 from lotflow.functions.times import epoch_micros, short_text
+from lotflow.operators.gate import gate_outcome_counts
 
 TRANSITIONS = (
     "event_id long, ts timestamp_ntz, plate string, kind string, vehicle_id long, outcome string, "
@@ -188,6 +189,25 @@ def start_dashboard_stream(transitions: DataFrame, out: str, checkpoint: str, tr
     )
 
 
+def start_outcome_counts_stream(transitions: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
+    """Keeps the number of events per day, kind and outcome current; each micro-batch rewrites its few rows.
+
+    The counts are the stream's own state, so a restart from ``checkpoint`` counts no event twice.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(out)
+
+    return (
+        gate_outcome_counts(transitions)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def last_accepted(accepted: DataFrame) -> DataFrame:
     """Each vehicle's latest accepted transition in (ts, event_id) order (a streaming aggregate)."""
     return accepted.groupBy("vehicle_id").agg(

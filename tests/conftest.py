@@ -17,6 +17,8 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("lotflow-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        # Small rows still spread over four ranges and tasks.
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", work)

@@ -118,9 +118,8 @@ def test_dedupe_counts_copies_and_lateness(spark):
         (12, ts("2024-01-01 11:00:00"), "C", "EXIT", "5"),
     ]
     feed = spark.createDataFrame(rows, GATE_FEED)
-    for slice_rows in (1_000_000, 1):
-        got = {r.event_id: (r.copies, r.late_seconds) for r in gate.dedupe_gate_events(feed, slice_rows).collect()}
-        assert got == {10: (1, 0.0), 11: (2, 3600.0), 12: (1, 0.0)}
+    got = {r.event_id: (r.copies, r.late_seconds) for r in gate.dedupe_gate_events(feed).collect()}
+    assert got == {10: (1, 0.0), 11: (2, 3600.0), 12: (1, 0.0)}
 
 
 def test_stays_schema(spark, small):

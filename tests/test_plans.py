@@ -26,3 +26,8 @@ def test_report_scan_reads_only_needed_columns(spark, data_dir):
     df = jobs.dashboard(spark, f"{data_dir}/sf0.001")
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<entrada:string,saida:string,valor_pago:double>" in text
+
+
+def test_gate_outcomes_branch_on_one_stored_copy_of_the_feed(spark, data_dir):
+    plan = _plan(jobs.classify_gate_events(spark, f"{data_dir}/sf0.001"))
+    assert "resolved_events" in plan and "gate_events.parquet" not in plan

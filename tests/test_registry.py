@@ -54,7 +54,7 @@ def test_update_last_edit_wins_exact_plate(spark):
 def test_assign_ids_do_not_depend_on_partitioning(spark):
     seqs = spark.createDataFrame([(s,) for s in [50, 3, 17, 1000, 4]], "seq long")
     a = {r.seq: r.vehicle_id for r in registry.assign_vehicle_ids(seqs, 10).collect()}
-    b = {r.seq: r.vehicle_id for r in registry.assign_vehicle_ids(seqs.repartition(3), 10, slice_rows=1).collect()}
+    b = {r.seq: r.vehicle_id for r in registry.assign_vehicle_ids(seqs.repartition(3), 10).collect()}
     assert a == b == {3: 11, 4: 12, 17: 13, 50: 14, 1000: 15}
 
 

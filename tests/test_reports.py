@@ -48,14 +48,14 @@ def test_filtered_report_order_and_type(spark, lot):
     stays, vehicles = lot
     rows = reports.filtered_report(stays, vehicles, "2024-02-02", "2024-01-31", "Carro").collect()
     assert [(r.position, r.stay_id) for r in rows] == [(1, 8), (2, 1)]
-    rows = reports.filtered_report(stays, vehicles, "2024-02-02", slice_rows=1).collect()
+    rows = reports.filtered_report(stays, vehicles, "2024-02-02").collect()
     assert [r.stay_id for r in rows] == [12, 10, 8, 6, 1]
     assert [r.position for r in rows] == [1, 2, 3, 4, 5]
 
 
 def test_stay_history_oldest_first(spark, lot):
     stays, vehicles = lot
-    rows = reports.stay_history(stays, vehicles, slice_rows=2).collect()
+    rows = reports.stay_history(stays, vehicles).collect()
     assert [r.stay_id for r in rows] == [1, 6, 8, 10, 12]
 
 
