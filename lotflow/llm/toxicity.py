@@ -22,7 +22,6 @@ from lotflow.llm.contamination import split_words
 
 #: Labelled documents the classifier is fitted on, at most.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
 #: Beginnings of words that count as terms, in bytes.
 STEMS = 4, 5, 6
 NEIGHBOURS = 15
@@ -64,13 +63,15 @@ class ExampleIndex:
         vectors.sort(key=lambda x: (max(x[2], key=x[2].get), x[0]))
         self.docs = np.array([x[0] for x in vectors], np.int64)
         self.labels = np.array([x[1] for x in vectors], np.float64)
-        blocks = -(-len(vectors) // _BLOCK)
-        self.peaks = np.zeros((len(idf), blocks))
+        self.blocks = blocks = -(-len(vectors) // _BLOCK)
+        peaks: dict[int, dict[int, float]] = defaultdict(dict)
         postings: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in range(blocks)]
         for k, (_, _, weights) in enumerate(vectors):
             for term, weight in weights.items():
                 postings[k // _BLOCK][term].append((k % _BLOCK, weight))
-                self.peaks[term, k // _BLOCK] = max(self.peaks[term, k // _BLOCK], weight)
+                peaks[term][k // _BLOCK] = max(peaks[term].get(k // _BLOCK, 0), weight)
+        # Only blocks that hold a term, since most terms are in few of them.
+        self.peaks = {term: (np.array(list(tops), np.int64), np.array(list(tops.values()))) for term, tops in peaks.items()}
         self.postings = [{term: tuple(map(np.array, zip(*found))) for term, found in block.items()} for block in postings]
         self._terms = None
 
@@ -89,8 +90,11 @@ class ExampleIndex:
 
     def nearest(self, weights: dict[int, float], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples that share a term, nearest first."""
-        terms = list(weights)
-        bounds = np.array([weights[t] for t in terms]) @ self.peaks[terms]
+        terms = [t for t in weights if t in self.peaks]
+        bounds = np.zeros(self.blocks)
+        for term in terms:
+            held, tops = self.peaks[term]
+            bounds[held] += tops * weights[term]
         near, cosines = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(near) == k and bounds[block] < cosines[-1] - 1e-12:
@@ -154,7 +158,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     ratio = 2 * (toxic * F.log(toxic / (n * rate)) + F.when(clean > 0, clean * F.log(clean / (n * (1 - rate)))).otherwise(0))
     rated = terms.withColumn("g", F.when(toxic > n * rate, ratio).otherwise(0))
     tried = terms.count()
-    best = rated.where(F.col("g") > 2 * math.log(max(tried, 2))).orderBy(F.desc("g"), "term").limit(MAX_TERMS).select("term").collect()
+    best = rated.where(F.col("g") > 2 * math.log(max(tried, 2))).orderBy(F.desc("g"), "term").select("term").collect()
     vocabulary = {bytes(r["term"]): k for k, r in enumerate(best)}
 
     counter = spark.sparkContext.broadcast(ExampleIndex(vocabulary, [1.0] * len(vocabulary), []))

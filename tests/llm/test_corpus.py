@@ -164,6 +164,25 @@ def test_toxicity_on_held_out_texts(spark):
     assert score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).count() == len(rows)
 
 
+@pytest.mark.parametrize("varied", [False, True])
+def test_copies_of_a_long_toxic_text_hide_no_insult(spark, varied):
+    # Made-up insults in random words, beside a long toxic text with many exact or slightly changed copies.
+    pick = random.Random(9)
+
+    def words(count):
+        return ["".join(pick.choices("abcdefgh", k=7)) for _ in range(count)]
+
+    long = words(800)
+    rows = [(k, " ".join(words(20) + ["blorg"] * (k % 5 == 0)), int(k % 5 == 0)) for k in range(300)]
+    rows += [(k, " ".join(long + [f"copy{k}"] * varied), 1) for k in range(300, 400)]
+    docs = spark.createDataFrame([x[:2] for x in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(a, c) for a, _, c in rows if a % 3], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
+    assert b"blorg" in model.vocabulary
+    found = {r["doc_id"]: r["score"] for r in score_toxicity(docs, model).collect()}
+    assert all(found[a] >= 0.3 for a, _, c in rows if c)
+
+
 def test_nearest_examples_are_exact():
     from lotflow.llm.toxicity import ExampleIndex
 
