@@ -1,8 +1,9 @@
-"""Removing long byte strings that a corpus repeats, by suffix order and earlier matches.
+"""Removing long byte strings that a corpus repeats, by suffix order and first and last places.
 
-Suffixes that can match are sorted together. In suffix order the neighbours of a
-suffix are its longest matches; the nearest one at a smaller position is the
-earlier copy it repeats, the nearest one at a larger position a later copy.
+Suffixes that can match are cut to the string length and sorted together, so
+equal strings form a run. A string has an earlier copy if its place is not the
+first of its run, and a later copy if it is not the last. How far a match goes
+on beyond the string length makes no difference to what is removed.
 """
 
 from __future__ import annotations
