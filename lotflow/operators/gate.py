@@ -168,13 +168,13 @@ def apply_gate_log(
         "event_id", "ts", upper_text(F.col("plate")).alias("plate"), "kind", "hourly_rate", F.col("plate").alias("_typed")
     )
     # Heavy plates, measured on a narrow scan of the feed, get time slices.
-    widths = scan.slice_widths(
+    bounds = scan.slice_bounds(
         feed.select(upper_text(F.col("plate")).alias("plate"), epoch_micros(F.col("ts")).alias("_pos")),
         ["plate"],
         "_pos",
         slice_rows,
     )
-    lookup = vehicles.select("plate", "vehicle_id").join(widths, "plate", "left")
+    lookup = vehicles.select("plate", "vehicle_id").join(bounds, "plate", "left")
     resolved = events.join(lookup, "plate", "left")
     reject = F.when(is_empty(F.col("_typed")), F.lit("missing_plate")).when(
         (F.col("kind") == F.lit(EXIT)) & is_bad_rate(F.col("hourly_rate")), F.lit("invalid_rate")
@@ -189,7 +189,7 @@ def apply_gate_log(
             "hourly_rate",
             "vehicle_id",
             reject.alias("_reject"),
-            scan.slice_of(epoch_micros(F.col("ts")), F.col(scan.WIDTH)).alias(scan.SLICE),
+            scan.slice_of(epoch_micros(F.col("ts")), F.col(scan.BOUNDS)).alias(scan.SLICE),
         ),
         "resolved_events",
     )

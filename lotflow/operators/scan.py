@@ -12,11 +12,10 @@ slice into one summary row, scans the few summary rows of a key in order, and
 adds each slice's carried-in value back to its rows. Light keys form a single
 slice. The result equals the plain window exactly; only the work is spread.
 
-Slice widths come from a cheap partial aggregate of the key's row count and
-position range: a key with ``n`` rows over positions ``[lo, hi]`` gets slices
-of ``(hi - lo + 1) * slice_rows / n`` positions, so about ``slice_rows`` rows
-each when positions are spread evenly. Without a key, :func:`in_slices` cuts the
-global order into even ranges.
+Slices follow the rows: a key with more than ``slice_rows`` rows is cut at the
+quantiles of its positions, so clustered times or one event far off leave the
+slices even. Without a key, :func:`in_slices` cuts the global order into even
+ranges.
 
 The rows are read twice, for the values and for the slice summaries: pass a
 stored table when they are costly to compute.
@@ -28,21 +27,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotflow.session import materialized
 
 # Rows above which a key is split into slices; also the target slice size.
 DEFAULT_SLICE_ROWS = 1_000_000
 
+# Most slices of one key; a key with more rows than these hold gets larger slices.
+MAX_SLICES = 256
+
 SLICE = "_slice"
-WIDTH = "_width"
+BOUNDS = "_bounds"
 
 
 @dataclass(frozen=True)
 class Prior:
     """A value computed from the rows of the same key that come before a row.
 
-    ``how`` is ``'sum'`` (sum of ``value`` over earlier rows, 0 if none),
+    ``how`` is ``'sum'`` or ``'xor'`` (of ``value`` over earlier rows, 0 if none),
     ``'max'`` (largest earlier ``value``, NULL if none) or ``'last'`` (the
     latest earlier non-NULL ``value``, NULL if none).
     """
@@ -52,27 +55,36 @@ class Prior:
     value: Column
 
 
-def slice_widths(df: DataFrame, keys: list[str], position: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """Keys with more than ``slice_rows`` rows, with the position width of their slices.
+def slice_bounds(df: DataFrame, keys: list[str], position: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """Keys with more than ``slice_rows`` rows, with the ascending positions at which their slices begin.
 
-    At most ``rows / slice_rows`` keys qualify, so the result stays small.
+    At most ``rows / slice_rows`` keys qualify, so the result stays small. Only
+    their rows are sketched for quantiles, and only if there are such keys.
     """
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(position).alias("_lo"), F.max(position).alias("_hi")
+    heavy = materialized(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(slice_rows)), "heavy_keys")
+    if heavy.isEmpty():
+        return df.sparkSession.createDataFrame([], T.StructType([*heavy.drop("_n").schema, T.StructField(BOUNDS, T.ArrayType(T.LongType()))]))
+    steps = [k / MAX_SLICES for k in range(1, MAX_SLICES)]
+    cuts = df.join(heavy, keys).groupBy(*keys).agg(
+        F.first("_n").alias("_n"), F.percentile_approx(F.col(position).cast("long"), steps, 40 * MAX_SLICES).alias("_cuts")
     )
-    width = F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") * F.lit(float(slice_rows)) / F.col("_n"))
-    return stats.filter(F.col("_n") > F.lit(slice_rows)).select(*keys, F.greatest(width, F.lit(1)).cast("long").alias(WIDTH))
+    slices = F.least(F.ceil(F.col("_n") / F.lit(slice_rows)), F.lit(MAX_SLICES))
+
+    def wanted(_, k):
+        return F.floor((k + 1) * slices / MAX_SLICES) > F.floor(k * slices / MAX_SLICES)
+
+    return materialized(cuts.select(*keys, F.array_distinct(F.filter("_cuts", wanted)).alias(BOUNDS)), "slice_bounds")
 
 
-def slice_of(position: Column, width: Column) -> Column:
-    """Slice number of a position: 0 for light keys (no width)."""
-    return F.coalesce(F.floor(position / width).cast("long"), F.lit(0).cast("long"))
+def slice_of(position: Column, bounds: Column) -> Column:
+    """Slice number of a position: 0 for light keys (no bounds)."""
+    return F.coalesce(F.size(F.filter(bounds, lambda start: start <= position)), F.lit(0)).cast("long")
 
 
 def add_slices(df: DataFrame, keys: list[str], position: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Adds the slice column, measuring key sizes on ``df`` itself."""
-    widths = slice_widths(df, keys, position, slice_rows)
-    return df.join(widths, keys, "left").withColumn(SLICE, slice_of(F.col(position), F.col(WIDTH))).drop(WIDTH)
+    bounds = slice_bounds(df, keys, position, slice_rows)
+    return df.join(bounds, keys, "left").withColumn(SLICE, slice_of(F.col(position), F.col(BOUNDS))).drop(BOUNDS)
 
 
 def in_slices(df: DataFrame, order: list[str]) -> DataFrame:
@@ -103,6 +115,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], priors: list[Prior
         if p.how == "sum":
             local_cols.append(F.sum(p.value).over(before).alias(f"_l_{p.name}"))
             summary_aggs.append(F.sum(p.value).alias(f"_s_{p.name}"))
+        elif p.how == "xor":
+            local_cols.append(F.bit_xor(p.value).over(before).alias(f"_l_{p.name}"))
+            summary_aggs.append(F.bit_xor(p.value).alias(f"_s_{p.name}"))
         elif p.how == "max":
             local_cols.append(F.max(p.value).over(before).alias(f"_l_{p.name}"))
             summary_aggs.append(F.max(p.value).alias(f"_s_{p.name}"))
@@ -124,6 +139,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], priors: list[Prior
         s = F.col(f"_s_{p.name}")
         if p.how == "sum":
             carried.append(F.sum(s).over(earlier_slices).alias(f"_c_{p.name}"))
+        elif p.how == "xor":
+            carried.append(F.bit_xor(s).over(earlier_slices).alias(f"_c_{p.name}"))
         elif p.how == "max":
             carried.append(F.max(s).over(earlier_slices).alias(f"_c_{p.name}"))
         else:
@@ -138,6 +155,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], priors: list[Prior
         lo, ca = F.col(f"_l_{p.name}"), F.col(f"_c_{p.name}")
         if p.how == "sum":
             finals.append((F.coalesce(lo, F.lit(0)) + F.coalesce(ca, F.lit(0))).alias(p.name))
+        elif p.how == "xor":
+            finals.append(F.coalesce(lo, F.lit(0)).bitwiseXOR(F.coalesce(ca, F.lit(0))).alias(p.name))
         elif p.how == "max":
             finals.append(F.greatest(lo, ca).alias(p.name))
         else:
