@@ -15,6 +15,7 @@ from lotflow.llm.language_id import fit_languages, label_languages
 from lotflow.llm.neighbours import nearest_neighbours
 from lotflow.llm.simhash import near_duplicates
 from lotflow.llm.suffix_repeats import repeated_strings
+from lotflow.llm.token_counts import TokenCounter, count_tokens
 from lotflow.llm.toxicity import fit_toxicity, score_toxicity
 from lotflow.llm.url_filter import filter_urls, url_rules
 
@@ -130,3 +131,15 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = _table(spark, sf_dir, "pages")
     found = extract_text(pages.select("page_id", "url", "html"), fit_extractor(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: Tokens above which a document does not fit a training sequence.
+SEQUENCE_LIMIT = 512
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is longer than a training sequence."""
+    counter = TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    counted = count_tokens(_table(spark, sf_dir, "documents").select("doc_id", "text"), counter)
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > SEQUENCE_LIMIT).alias("over_limit"))
