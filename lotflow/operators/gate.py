@@ -221,6 +221,16 @@ def apply_gate_log(
     )
     all_events = classified.select(*rejected.columns).unionByName(rejected)
 
+    return GateRun(all_events, *paired_stays(classified, open_stays, default_rate), classified)
+
+
+def paired_stays(classified: DataFrame, open_stays: DataFrame | None, default_rate: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stays that classified events open and close: ``(new stays, closed open stays, exit links)``, as in :class:`GateRun`.
+
+    ``classified`` has ``event_id, ts, kind, hourly_rate, vehicle_id, outcome``, the
+    ``segment`` of each event, and whether the vehicle was still ``_draining`` stays
+    open at the start.
+    """
     acc = classified.filter(F.col("outcome") == F.lit("accepted"))
     rate = F.coalesce(parse_rate(F.col("hourly_rate")), F.lit(default_rate))
     entries = acc.filter(F.col("kind") == F.lit(ENTRY)).select(
@@ -267,7 +277,7 @@ def apply_gate_log(
         )
     else:
         closed_open = new_stays.limit(0)
-    return GateRun(all_events, new_stays, closed_open, links, classified)
+    return new_stays, closed_open, links
 
 
 def classify_gate_events(
@@ -296,13 +306,18 @@ def open_part(stays: DataFrame) -> DataFrame:
 
 
 def merge_gate_run(stays: DataFrame, run: GateRun) -> DataFrame:
-    """The stays table after a gate run: closed rows untouched, open rows updated, new rows added.
+    """The stays table after a gate run."""
+    return merged_stays(stays, run.new_stays, run.closed_open_stays)
+
+
+def merged_stays(stays: DataFrame, new_stays: DataFrame, closed_open_stays: DataFrame) -> DataFrame:
+    """A stays table with stays closed and added: closed rows untouched, open rows updated, new rows added.
 
-    Only the open part of the table meets the run's closures in a join; closed
+    Only the open part of the table meets the closures in a join; closed
     history passes through unchanged.
     """
     closed = stays.filter(F.col("exit_ts").isNotNull())
-    closures = run.closed_open_stays.select(
+    closures = closed_open_stays.select(
         "stay_id", F.col("exit_ts").alias("_new_exit"), F.col("fee").alias("_new_fee")
     )
     still = stays.filter(F.col("exit_ts").isNull()).join(closures, "stay_id", "left")
@@ -314,7 +329,7 @@ def merge_gate_run(stays: DataFrame, run: GateRun) -> DataFrame:
         F.when(F.col("_new_exit").isNotNull(), F.col("_new_fee")).otherwise(F.col("fee")).alias("fee"),
     )
     cols = ["stay_id", "vehicle_id", "entry_ts", "exit_ts", "fee"]
-    return closed.select(*cols).unionByName(still).unionByName(run.new_stays.select(*cols))
+    return closed.select(*cols).unionByName(still).unionByName(new_stays.select(*cols))
 
 
 def process_gate_log(

@@ -181,6 +181,23 @@ class RegistryRun:
     accepted: DataFrame
 
 
+def registry_after(vehicles: DataFrame, accepted: DataFrame, order: Column) -> DataFrame:
+    """The registry after accepted requests: new vehicles, no deleted ones, and the last edit of each in ``order``.
+
+    ``accepted`` has ``action``, the registry's columns, and whatever ``order`` reads.
+    """
+    action = F.col("action")
+    created = accepted.filter(action == F.lit("register")).withColumn("vehicle_type", F.coalesce("vehicle_type", F.lit(DEFAULT_VEHICLE_TYPE)))
+    deleted = accepted.filter(action == F.lit("delete")).select("vehicle_id")
+    attributes = ["model", "color", "owner", "vehicle_type"]
+    last_edit = accepted.filter(action == F.lit("edit")).groupBy("vehicle_id").agg(F.max_by(F.struct(*attributes), order).alias("_e"))
+    reg = vehicles.select(*VEHICLE_COLUMNS).unionByName(created.select(*VEHICLE_COLUMNS)).join(deleted, "vehicle_id", "left_anti")
+    edited = F.col("_e").isNotNull()
+    return reg.join(last_edit, "vehicle_id", "left").select(
+        "vehicle_id", "plate", *[F.when(edited, F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c) for c in attributes]
+    )
+
+
 def apply_registry_requests(
     vehicles: DataFrame,
     registrations: DataFrame,
@@ -253,21 +270,7 @@ def apply_registry_requests(
     outcomes = decided.select("seq", "action", "outcome", "vehicle_id").unionByName(missing)
 
     acc = decided.filter(F.col("outcome") == F.lit("accepted"))
-    created = acc.filter(F.col("action") == F.lit("register")).select(
-        "vehicle_id", "plate", "model", "color", "owner", F.coalesce("vehicle_type", F.lit(DEFAULT_VEHICLE_TYPE)).alias("vehicle_type")
-    )
-    deleted = acc.filter(F.col("action") == F.lit("delete")).select("vehicle_id")
-    last_edit = (
-        acc.filter(F.col("action") == F.lit("edit"))
-        .groupBy("vehicle_id")
-        .agg(F.max_by(F.struct("model", "color", "owner", "vehicle_type"), F.col("seq")).alias("_e"))
-    )
-    reg = vehicles.select(*VEHICLE_COLUMNS).unionByName(created).join(deleted, "vehicle_id", "left_anti")
-    reg = reg.join(last_edit, "vehicle_id", "left").select(
-        "vehicle_id",
-        "plate",
-        *[F.when(F.col("_e").isNotNull(), F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c) for c in ["model", "color", "owner", "vehicle_type"]],
-    )
+    reg = registry_after(vehicles, acc, F.col("seq"))
     top = ids.agg(F.max("vehicle_id").alias("m")).first()["m"]
     return RegistryRun(outcomes, reg, mark if top is None else int(top), acc)
 

@@ -130,3 +130,66 @@ def registry(vehicles, registrations, edits, deletions, vehicle_ids_with_stays,
                 del current[r["plate"]]
                 out[seq] = (action, "accepted", vid)
     return out, current
+
+
+def lot_log(events, requests, plates, stays_by_vehicle, open_stays, mark, default_rate=5.0):
+    """Applies timed requests and gate events one by one in time order, requests first at equal times.
+
+    ``requests`` are (ts, seq, action, row); ``plates`` maps plate -> [vehicle_id, type];
+    ``stays_by_vehicle`` holds the vehicles with stays; ``open_stays`` maps stay_id ->
+    (vehicle_id, entry_ts). Returns rows (action, ref_id, outcome, type, fee), the
+    plates and the stays that the log opened or closed.
+    """
+    distinct = {e["event_id"]: e for e in events}
+    log = [(ts, 0, seq, action, r) for ts, seq, action, r in requests]
+    log += [(e["ts"], 1, e["event_id"], e["kind"], e) for e in distinct.values()]
+    plates, used, parked, changed, rows = {p: list(v) for p, v in plates.items()}, set(stays_by_vehicle), {}, {}, []
+    for sid, (vid, entry) in open_stays.items():
+        parked.setdefault(vid, {})[sid] = entry
+    for ts, step, ref, action, r in sorted(log, key=lambda x: x[:3]):
+        plate, outcome, kind, fee = r["plate"], "accepted", None, None
+        if step:
+            found = plates.get((plate or "").upper())
+            rate = usable_rate(r["hourly_rate"])
+            if not plate:
+                outcome = "missing_plate"
+            elif action == "EXIT" and r["hourly_rate"] is not None and rate is None:
+                outcome = "invalid_rate"
+            elif found is None:
+                outcome = "unknown_plate"
+            else:
+                own = parked.setdefault(found[0], {})
+                if action == "ENTRY" and own:
+                    outcome = "already_parked"
+                elif action == "ENTRY":
+                    own[ref] = ts
+                    used.add(found[0])
+                    changed[ref] = (found[0], ts, None, None)
+                elif not own:
+                    outcome = "not_parked"
+                else:
+                    sid = min(own)
+                    entry = own.pop(sid)
+                    fee = cents(micros(entry, ts) / 1e6 / 3600 * (default_rate if rate is None else rate))
+                    changed[sid] = (found[0], entry, ts, fee)
+                if outcome == "accepted":
+                    kind = found[1]
+        elif action == "register":
+            if any(not r[f] for f in ("plate", "model", "color", "owner")):
+                outcome = "missing_field"
+            elif plate.upper() in plates:
+                outcome = "duplicate_plate"
+            else:
+                mark += 1
+                kind = "Carro" if r["vehicle_type"] is None else r["vehicle_type"]
+                plates[plate.upper()] = [mark, kind]
+        elif not plate or plate not in plates:
+            outcome = "unknown_plate"
+        elif action == "edit":
+            plates[plate][1] = kind = r["vehicle_type"]
+        elif plates[plate][0] in used:
+            outcome = "has_stays"
+        else:
+            del plates[plate]
+        rows.append((action, ref, outcome, kind, fee))
+    return rows, plates, changed
