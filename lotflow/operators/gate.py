@@ -353,41 +353,47 @@ def _day_events(feed: DataFrame, day: _dt.date, kind: str) -> DataFrame:
     return feed.filter(within_days(F.col("ts"), day, day) & (F.col("kind") == F.lit(kind)))
 
 
-def check_in(
-    feed: DataFrame, vehicles: DataFrame, stays: DataFrame, day: _dt.date, slice_rows: int = scan.DEFAULT_SLICE_ROWS
-) -> tuple[DataFrame, DataFrame]:
+@dataclass
+class DayBatch:
+    """One day's requests applied to the open stays: an outcome for each, and the stays that they opened or closed."""
+
+    outcomes: DataFrame
+    new_stays: DataFrame
+    closed: DataFrame
+
+
+def check_in(feed: DataFrame, vehicles: DataFrame, open_stays: DataFrame, day: _dt.date, slice_rows: int = scan.DEFAULT_SLICE_ROWS) -> DayBatch:
     """Applies one day's entry requests as a batch.
 
-    Returns ``(outcomes, new open stays)``. A request is accepted when its
-    vehicle is registered, has no open stay, and no earlier request of the
-    batch was accepted for it; ``stay_id`` is then its ``event_id``.
+    A request is accepted when its vehicle is registered, has no open stay, and no
+    earlier request of the batch was accepted for it; ``stay_id`` is then its ``event_id``.
     """
-    run = apply_gate_log(_day_events(feed, day, ENTRY), vehicles, open_part(stays), slice_rows=slice_rows)
+    run = apply_gate_log(_day_events(feed, day, ENTRY), vehicles, open_stays, slice_rows=slice_rows)
     accepted = F.col("outcome") == F.lit("accepted")
     outcomes = run.events.select(
         "event_id", "vehicle_id", "outcome", F.when(accepted, F.col("event_id")).alias("stay_id")
     )
-    return outcomes, run.new_stays
+    return DayBatch(outcomes, run.new_stays, run.closed_open_stays)
 
 
 def check_out(
     feed: DataFrame,
     vehicles: DataFrame,
-    stays: DataFrame,
+    open_stays: DataFrame,
     day: _dt.date,
     default_rate: float = DEFAULT_HOURLY_RATE,
     slice_rows: int = scan.DEFAULT_SLICE_ROWS,
-) -> tuple[DataFrame, DataFrame]:
+) -> DayBatch:
     """Applies one day's exit requests as a batch.
 
-    Returns ``(outcomes, updated stays table)``. A vehicle's valid requests,
-    in ``(ts, event_id)`` order, close its open stays in ascending ``stay_id``,
-    one each; the rest are ``not_parked``.
+    A vehicle's valid requests, in ``(ts, event_id)`` order, close its open stays in
+    ascending ``stay_id``, one each; the rest are ``not_parked``. Outcomes carry the
+    stay that was closed and its fee.
     """
-    run = apply_gate_log(_day_events(feed, day, EXIT), vehicles, open_part(stays), default_rate, slice_rows)
+    run = apply_gate_log(_day_events(feed, day, EXIT), vehicles, open_stays, default_rate, slice_rows)
     links = run.exit_links.select("event_id", "stay_id", "fee")
     outcomes = run.events.select("event_id", "vehicle_id", "outcome").join(links, "event_id", "left")
-    return outcomes, merge_gate_run(stays, run)
+    return DayBatch(outcomes.select("event_id", "vehicle_id", "outcome", "stay_id", "fee"), run.new_stays, run.closed_open_stays)
 
 
 def gate_outcome_counts(events: DataFrame) -> DataFrame:

@@ -306,3 +306,62 @@ def stay_hours_quantiles(stays: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.count(F.lit(1)).alias("stays"), F.percentile_approx("hours", [0.5, 0.9], accuracy).alias("_q")
     )
     return q.select("month", "stays", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+
+
+def day_totals(stays: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """What stays add to each calendar day's totals; ``sign`` is 1 for stays to count and -1 for stays to take back.
+
+    Totals of parts of a table, or of changes to it, can be added up with
+    :func:`added_totals`. Fees and durations by entry day leave out orphans.
+    """
+    known = F.coalesce("_known", F.lit(False))
+    over = F.col("exit_ts").isNotNull()
+    joined = stays.join(vehicles.select("vehicle_id", F.lit(True).alias("_known")), "vehicle_id", "left")
+    amounts = {
+        "entries": ("sign", None), "exits": (None, "sign"), "revenue": (None, F.col("fee") * F.col("sign")),
+        "entry_revenue": (F.when(known, F.col("fee") * F.col("sign")), None), "closed": (F.when(known & over, F.col("sign")), None),
+        "micros": (F.when(known & over, micros_between(F.col("entry_ts"), F.col("exit_ts")) * F.col("sign")), None),
+    }
+
+    def side(ts: str, k: int) -> Column:
+        parts = [F.coalesce(F.col(a[k]) if isinstance(a[k], str) else F.lit(None) if a[k] is None else a[k], F.lit(0)).cast(_TOTALS[n]).alias(n) for n, a in amounts.items()]
+        return F.struct(F.to_date(ts).alias("day"), *parts)
+
+    return added_totals(joined.select(F.inline(F.array(side("entry_ts", 0), side("exit_ts", 1)))).where("day is not null"))
+
+
+_TOTALS = {"entries": "long", "exits": "long", "revenue": "decimal(28,2)", "entry_revenue": "decimal(28,2)", "closed": "long", "micros": "decimal(38,0)"}
+
+
+def added_totals(totals: DataFrame) -> DataFrame:
+    """Totals per day of several parts as one row per day."""
+    return totals.groupBy("day").agg(*[F.sum(c).cast(kind).alias(c) for c, kind in _TOTALS.items()])
+
+
+def day_figures(totals: DataFrame) -> DataFrame:
+    """Dashboard and chart figures of every calendar day from stored totals alone, gaps included.
+
+    ``parked`` counts the stays that entered on or before the day and had not left
+    by its end, ``entry_revenue`` and ``mean_hours`` belong to the stays that entered
+    that day.
+    """
+    busy = totals.where("entries != 0 or exits != 0")
+    # One row per calendar day from here on, so the ordered window is small.
+    days = busy.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where("lo is not null").select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = days.join(busy, "day", "left").fillna(0)
+    return filled.select(
+        "day", "entries", "exits", F.col("revenue").cast(MONEY).alias("revenue"), F.sum(F.col("entries") - F.col("exits")).over(upto).alias("parked"),
+        F.col("entry_revenue").cast(MONEY).alias("entry_revenue"),
+        F.when(F.col("closed") > 0, F.col("micros").cast("double") / F.col("closed") / F.lit(3.6e9)).alias("mean_hours"),
+    )
+
+
+def stored_dashboard(totals: DataFrame, day) -> DataFrame:
+    """The daily dashboard of :func:`dashboard` from stored totals alone."""
+    d = as_date(day)
+    own = F.col("day") == F.lit(d)
+    return totals.agg(
+        *[F.coalesce(F.sum(F.when(own, F.col(c))), F.lit(0)).cast(kind).alias(c) for c, kind in (("entries", "long"), ("exits", "long"), ("revenue", MONEY))],
+        F.coalesce(F.sum(F.col("entries") - F.col("exits")), F.lit(0)).alias("occupancy"),
+    ).select(F.lit(d).alias("day"), "entries", "exits", "revenue", "occupancy")

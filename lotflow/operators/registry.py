@@ -18,6 +18,7 @@ sliced scan, and segments are matched by an equi-join on (plate, segment).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -82,23 +83,29 @@ def assign_vehicle_ids(accepted: DataFrame, mark: int) -> DataFrame:
     return ranked.select("seq", (F.col("position") + F.lit(mark)).cast("long").alias("vehicle_id"))
 
 
+#: Reserves ids for new vehicles: takes their number and the largest id known to be used, returns the id before the first.
+Reserve = Callable[[int, int], int]
+
+
 def _mark_value(mark: DataFrame | int) -> int:
     return mark if isinstance(mark, int) else int(mark.first()["mark"])
 
 
-def register_vehicles(vehicles: DataFrame, requests: DataFrame, mark: DataFrame | int) -> tuple[DataFrame, DataFrame]:
+def register_vehicles(vehicles: DataFrame, requests: DataFrame, mark: DataFrame | int, reserve: Reserve | None = None) -> tuple[DataFrame, DataFrame]:
     """Inserts requested vehicles whose plates are new; returns ``(outcomes, registry)``.
 
     In ``seq`` order: ``missing_field``; ``duplicate_plate`` when the
     upper-cased plate is registered or an earlier request took it; else
     ``accepted`` with a new id above ``mark`` and type 'Carro' when none was chosen.
+    Runs that share a registry pass ``reserve``, so that none takes another's ids.
     """
     reqs = normalize_records(requests).withColumn("_missing", missing_field(requests))
     valid = reqs.filter(~F.col("_missing"))
     firsts = valid.groupBy("plate").agg(F.min("seq").alias("_first"))
     known = vehicles.select("plate", F.lit(True).alias("_known"))
     winners = firsts.join(known, "plate", "left_anti").select(F.col("_first").alias("seq"))
-    ids = assign_vehicle_ids(winners, _mark_value(mark))
+    mark = _mark_value(mark)
+    ids = assign_vehicle_ids(winners, reserve(winners.count(), mark) if reserve else mark)
     vtype = F.coalesce(F.col("vehicle_type"), F.lit(DEFAULT_VEHICLE_TYPE))
     out = reqs.join(ids, "seq", "left").select(
         "seq",
@@ -206,8 +213,12 @@ def apply_registry_requests(
     stay_dump: DataFrame,
     stored_mark: int | None = None,
     slice_rows: int = scan.DEFAULT_SLICE_ROWS,
+    reserve: Reserve | None = None,
 ) -> RegistryRun:
-    """Applies registrations, edits and deletions in one ``seq`` order from the current registry."""
+    """Applies registrations, edits and deletions in one ``seq`` order from the current registry.
+
+    Runs that share a registry pass ``reserve``, so that none takes another's ids.
+    """
     mark = _mark_value(high_water_mark(vehicles, stay_dump, stored_mark))
     regs = normalize_records(registrations).select(
         "seq", F.lit("register").alias("action"), "plate", "model", "color", "owner", "vehicle_type",
@@ -239,7 +250,9 @@ def apply_registry_requests(
     creates = (F.col("action") == F.lit("register")) & ~fixed & ~initial & (F.col("seq") == F.col("_first_reg"))
     # Several outputs and the id numbering read this frame.
     joined = materialized(joined.withColumn("_creates", creates), "registry_requests")
-    ids = assign_vehicle_ids(joined.filter(F.col("_creates")).select("seq"), mark)
+    made = joined.filter(F.col("_creates")).select("seq")
+    mark = reserve(made.count(), mark) if reserve else mark
+    ids = assign_vehicle_ids(made, mark)
     seg_ids = (
         joined.filter(F.col("_creates"))
         .select("plate", "segment", "seq")

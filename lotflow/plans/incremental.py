@@ -1,17 +1,13 @@
 """The gate log applied one calendar day at a time, resumable after a stop.
 
-A vehicle's state at a day boundary is its set of open stays, so each day's
-batch needs only that day's events and the stays left open by the previous
-batch. Each batch writes under the run folder:
-
-* ``changes/batch=<day>``: stays the batch opened or closed, in their new form;
-* ``open/batch=<day>``: the stays open after the batch (the next batch's state);
-* ``stays``: the stays table, of which only the entry dates it touched are rewritten;
-
-and then a ``done/batch=<day>`` marker. The marker holds a digest of all events
-read up to that day. A rerun skips batches whose digest still holds, so events
-that arrive late for a finished day replay that day and those after it. The
-stays table then equals applying the whole log at once.
+A vehicle's state at a day boundary is its set of open stays, so each day's batch
+reads only that day's events and the stays left open by the batch before. It
+writes what it touched of the stays table and publishes the result as a release
+(see :mod:`lotflow.sources.stay_table`), which also names every finished day with a
+digest of all events up to its end. A rerun goes on from the last day whose digest
+still holds. Events that arrive late for a finished day change its digest, so that
+day and those after it are applied again, from the release before them. The table
+then equals applying the whole log at once.
 """
 
 from __future__ import annotations
@@ -19,22 +15,13 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotflow.functions.times import within_days
 from lotflow.operators import gate
-from lotflow.schemas import STAY_COLUMNS
-from lotflow.sources.tables import read_stays, write_stays
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+from lotflow.schemas import GATE_FEED
+from lotflow.sources.releases import last_release, new_folder, publish, read_release
+from lotflow.sources.stay_table import StayTable, apply_changes, store_stays, with_totals
 
 
 def feed_digests(feed: DataFrame) -> list[tuple[_dt.date, str]]:
@@ -49,74 +36,33 @@ def feed_digests(feed: DataFrame) -> list[tuple[_dt.date, str]]:
     return found
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
-
-
-def run_gate_batches(
-    spark: SparkSession, feed: DataFrame, vehicles: DataFrame, history: DataFrame, run_dir: str
-) -> DataFrame:
-    """Applies ``feed`` day by day from ``history``; returns the final stays table."""
-    run_dir = run_dir.rstrip("/")
-    if not _exists(spark, f"{run_dir}/started"):
-        write_stays(history, f"{run_dir}/stays", mode="overwrite")
-        spark.range(1).write.mode("overwrite").parquet(f"{run_dir}/started")
-    state = gate.open_part(history)
-    for day, digest in feed_digests(feed):
-        tag = f"batch={day.isoformat()}"
-        done = _read_or_none(spark, f"{run_dir}/done/{tag}")
-        if done is not None and done.first()["digest"] == digest:
-            state = spark.read.parquet(f"{run_dir}/open/{tag}")
-            continue
-        # Dates that a replaced batch had touched are noted before its changes go.
-        dates: set[_dt.date] = set()
-        for name, column in (("changes", F.to_date("entry_ts")), ("touched", F.col("day"))):
-            if (before := _read_or_none(spark, f"{run_dir}/{name}/{tag}")) is not None:
-                dates |= {r["day"] for r in before.select(column.alias("day")).distinct().collect()}
-        spark.createDataFrame([(x,) for x in sorted(dates)], "day date").write.mode("overwrite").parquet(f"{run_dir}/touched/{tag}")
-        batch = feed.filter(within_days(F.col("ts"), day, day))
-        run = gate.apply_gate_log(batch, vehicles, state).persist()
-        changes = run.closed_open_stays.select(*STAY_COLUMNS).unionByName(run.new_stays.select(*STAY_COLUMNS))
-        changes.write.mode("overwrite").parquet(f"{run_dir}/changes/{tag}")
-        written = spark.read.parquet(f"{run_dir}/changes/{tag}")
-        closed_now = written.filter(F.col("exit_ts").isNotNull()).select("stay_id")
-        still_open = state.join(closed_now, "stay_id", "left_anti").unionByName(
-            written.filter(F.col("exit_ts").isNull()).select("stay_id", "vehicle_id", "entry_ts")
-        )
-        still_open.write.mode("overwrite").parquet(f"{run_dir}/open/{tag}")
-        _rewrite_dates(spark, history, run_dir, day, dates | _entry_dates(written))
-        spark.createDataFrame([(digest,)], "digest string").write.mode("overwrite").parquet(f"{run_dir}/done/{tag}")
-        state = spark.read.parquet(f"{run_dir}/open/{tag}")
-        run.unpersist()
-    return read_stays(spark, f"{run_dir}/stays").where("stay_id is not null")
-
-
-def _entry_dates(changes: DataFrame) -> set[_dt.date]:
-    return {r["day"] for r in changes.select(F.to_date("entry_ts").alias("day")).distinct().collect()}
-
-
-def _rewrite_dates(spark: SparkSession, history: DataFrame, run_dir: str, day: _dt.date, dates: set[_dt.date]) -> None:
-    """Rewrites the stays that entered on ``dates`` from the history and the batches up to ``day``.
-
-    Nothing is read from the table itself, so a write that was cut off can be repeated.
-    """
-    if not dates:
-        return
-    own = F.to_date("entry_ts").isin(sorted(dates))
-    changes = spark.read.parquet(f"{run_dir}/changes").where((F.col("batch") <= F.lit(day)) & own)
-    merged = merge_batches(history.where(own), changes).withColumn("entry_date", F.to_date("entry_ts"))
-    # A date whose only stays came from a replaced batch has no rows now, and must not keep its old ones.
-    gone = dates - {r["entry_date"] for r in merged.select("entry_date").distinct().collect()}
-    blank = spark.createDataFrame([(x,) for x in sorted(gone)], "entry_date date")
-    merged = merged.unionByName(blank, allowMissingColumns=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("entry_date").parquet(f"{run_dir}/stays")
-
-
-def merge_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """History with every stay replaced by its latest batch version (one shuffle on stay id)."""
-    latest = changes.groupBy("stay_id").agg(
-        F.max_by(F.struct(*[c for c in STAY_COLUMNS if c != "stay_id"]), F.col("batch")).alias("_s")
-    )
-    latest = latest.select("stay_id", *[F.col(f"_s.{c}").alias(c) for c in STAY_COLUMNS if c != "stay_id"])
-    kept = history.select(*STAY_COLUMNS).join(latest.select("stay_id"), "stay_id", "left_anti")
-    return kept.unionByName(latest)
+def run_gate_batches(spark: SparkSession, feed: DataFrame, vehicles: DataFrame, history: DataFrame, run_dir: str) -> StayTable:
+    """Applies ``feed`` day by day from ``history``, with open stays and day totals kept current; returns the final stays table."""
+    number, release = last_release(spark, run_dir)
+    if not number:
+        folder = new_folder(run_dir)
+        table = with_totals(spark, store_stays(spark, history, folder), vehicles, folder)
+        release = {"stays": table.content(), "done": {}, "start": 1}
+        number = publish(spark, run_dir, release, after=0)
+    digests, done = feed_digests(feed), release["done"]
+    base, finished = release["start"], 0
+    for day, digest in digests:
+        if done.get(day.isoformat(), [None])[0] != digest:
+            break
+        base, finished = done[day.isoformat()][1], finished + 1
+    table = StayTable(**read_release(spark, run_dir, base)["stays"])
+    if finished == len(digests):
+        return table
+
+    done = {day.isoformat(): done[day.isoformat()] for day, _ in digests[:finished]}
+    # Each batch then reads its own day's events only.
+    by_day = f"{new_folder(run_dir)}/feed"
+    left = feed.withColumn("day", F.to_date("ts")).where(F.col("day") >= F.lit(digests[finished][0]))
+    left.repartitionByRange("day", "event_id").write.partitionBy("day").parquet(by_day)
+    for day, digest in digests[finished:]:
+        events = spark.read.schema(GATE_FEED).parquet(f"{by_day}/day={day.isoformat()}")
+        run = gate.apply_gate_log(events, vehicles, table.read_open(spark))
+        table = apply_changes(spark, table, run.new_stays, run.closed_open_stays, new_folder(run_dir), vehicles)
+        done = done | {day.isoformat(): [digest, number + 1]}
+        number = publish(spark, run_dir, {"stays": table.content(), "done": done, "start": release["start"]}, after=number)
+    return table

@@ -11,17 +11,21 @@ from __future__ import annotations
 
 import datetime as _dt
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.functions.money import DEFAULT_HOURLY_RATE, price
 from lotflow.functions.times import as_date, billed_hours, month_bounds, report_hours
-from lotflow.operators import gate, metrics, quality, registry, reports, tickets
+from lotflow.operators import gate, metrics, quality, registry, replay, reports, tickets
 from lotflow.plans import exports
+from lotflow.plans.incremental import run_gate_batches
 from lotflow.schemas import GATE_READINGS, REQUEST_TIMES
 from lotflow.session import fresh_folder
 from lotflow.sources import dumps, tables
+from lotflow.sources.releases import last_release, new_folder, publish, reserve_ids
+from lotflow.sources.stay_table import StayTable, apply_changes, store_stays
 
 DEFAULT_DAY = _dt.date(2025, 1, 15)
 DEFAULT_MONTH = "2024-12"
@@ -93,9 +97,9 @@ def load_vehicle_registry(spark: SparkSession, root: str, out: str | None = None
     Loading again into the same ``out`` publishes a new copy of the table.
     """
     out = out or fresh_folder(spark, "vehicles")
-    folder = tables.new_release(out)
+    folder = new_folder(out)
     tables.write_table(Lot(spark, root).vehicles(), folder)
-    tables.publish(spark, out, folder)
+    publish(spark, out, {"vehicles": folder})
     return spark.read.parquet(folder)
 
 
@@ -106,11 +110,11 @@ def load_stay_history(spark: SparkSession, root: str, out: str | None = None) ->
     """
     lot = Lot(spark, root)
     out = out or fresh_folder(spark, "stays")
-    folder = tables.new_release(out)
-    tables.write_stays(lot.stays(), f"{folder}/stays")
+    folder = new_folder(out)
+    table = store_stays(spark, lot.stays(), folder)
     tables.write_table(dumps.quarantine_stay_dump(lot.stay_dump()), f"{folder}/quarantine")
-    tables.publish(spark, out, folder)
-    return tables.read_stays(spark, f"{folder}/stays")
+    publish(spark, out, {"stays": table.content(), "quarantine": f"{folder}/quarantine"})
+    return table.read(spark)
 
 
 def quarantine_stay_dump(spark: SparkSession, root: str) -> DataFrame:
@@ -182,22 +186,42 @@ def gate_run(lot: Lot) -> tuple[gate.GateRun, DataFrame]:
 def process_gate_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole gate job: writes every event's outcome, the merged stays table and the unreadable history rows.
 
-    The stays are partitioned by entry date and read back from where they were
+    The stays lie in folders by entry date and are read back from where they were
     written; the input is never overwritten. The three tables go to a new
     folder below ``out`` and are published when all are complete. A rerun, also
     after a stop, gives the same table again, since every stay id comes from its
     own input row.
     """
     out = out or fresh_folder(spark, "gate")
-    folder, lot = tables.new_release(out), Lot(spark, root)
+    folder, lot = new_folder(out), Lot(spark, root)
     run, merged = gate_run(lot)
     run.persist()
     tables.write_table(run.events.select("event_id", "plate", "kind", "vehicle_id", "outcome"), f"{folder}/outcomes")
-    tables.write_stays(merged, f"{folder}/stays")
+    table = store_stays(spark, merged, folder)
     run.unpersist()
     tables.write_table(dumps.quarantine_stay_dump(lot.stay_dump()), f"{folder}/quarantine")
-    tables.publish(spark, out, folder)
-    return tables.read_stays(spark, f"{folder}/stays")
+    publish(spark, out, {"stays": table.content(), "outcomes": f"{folder}/outcomes", "quarantine": f"{folder}/quarantine"})
+    return table.read(spark)
+
+
+def replay_lot_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Registry requests and gate events in one time order: what became of each, with the final registry and stays stored.
+
+    A rerun gives the same tables. The largest vehicle id ever used is published with
+    them for later runs.
+    """
+    out = out or fresh_folder(spark, "lot_log")
+    folder, lot = new_folder(out), Lot(spark, root)
+    run = replay.replay_lot_log(
+        lot.vehicles(), lot.stay_dump(), lot.stays(), lot.registrations(), lot.edits(), lot.deletions(), lot.request_times(), lot.feed()
+    )
+    tables.write_table(run.rows, f"{folder}/outcomes")
+    tables.write_table(run.vehicles, f"{folder}/vehicles")
+    table = store_stays(spark, run.stays, folder)
+    tables.write_table(dumps.quarantine_stay_dump(lot.stay_dump()), f"{folder}/quarantine")
+    names = {name: f"{folder}/{name}" for name in ("outcomes", "vehicles", "quarantine")}
+    publish(spark, out, {"stays": table.content(), "mark": run.mark, **names})
+    return spark.read.parquet(f"{folder}/outcomes")
 
 
 def gate_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -223,25 +247,40 @@ def parked_after_gate_log(spark: SparkSession, root: str) -> DataFrame:
     return reports.parked_vehicles(merged, lot.vehicles())
 
 
-def check_in(spark: SparkSession, root: str, day=DEFAULT_GATE_DAY, out: str | None = None) -> DataFrame:
-    """One day's entries as a batch; the new open stays are appended to a stays table copy."""
+def _day_batch(spark: SparkSession, root: str, out: str, name: str, apply: Callable[[DataFrame, DataFrame, DataFrame], gate.DayBatch]) -> DataFrame:
+    """Applies a batch to the stays table below ``out``, which starts as the stay history, and returns the batch's outcomes.
+
+    A batch that the table already has is not applied again: its outcomes are read back.
+    """
     lot = Lot(spark, root)
-    history = lot.stays()
-    outcomes, new = gate.check_in(lot.feed(), lot.vehicles(), history, as_date(day))
-    out = out or fresh_folder(spark, "check_in")
-    tables.write_table(outcomes, f"{out}/outcomes")
-    tables.write_stays(history.unionByName(new), f"{out}/stays")
-    return spark.read.parquet(f"{out}/outcomes")
+    number, release = last_release(spark, out)
+    if not number:
+        load_stay_history(spark, root, out)
+        number, release = last_release(spark, out)
+    batches, table = release.get("batches", {}), StayTable(**release["stays"])
+    if name not in batches:
+        folder = new_folder(out)
+        batch = apply(lot.feed(), lot.vehicles(), table.read_open(spark))
+        tables.write_table(batch.outcomes, f"{folder}/outcomes")
+        if table.totals:
+            table = apply_changes(spark, table, batch.new_stays, batch.closed, folder, lot.vehicles())
+        else:
+            table = apply_changes(spark, table, batch.new_stays, batch.closed, folder)
+        batches = batches | {name: f"{folder}/outcomes"}
+        publish(spark, out, release | {"stays": table.content(), "batches": batches}, after=number)
+    return spark.read.parquet(batches[name])
+
+
+def check_in(spark: SparkSession, root: str, day=DEFAULT_GATE_DAY, out: str | None = None) -> DataFrame:
+    """One day's entries as a batch: only the new open stays are written, beside the stays table that ``out`` holds."""
+    day = as_date(day)
+    return _day_batch(spark, root, out or fresh_folder(spark, "check_in"), f"entries {day}", lambda *tables: gate.check_in(*tables, day))
 
 
 def check_out(spark: SparkSession, root: str, day=DEFAULT_GATE_DAY, out: str | None = None) -> DataFrame:
-    """One day's exits as a batch; closed stays get their exit time and fee in a stays table copy."""
-    lot = Lot(spark, root)
-    outcomes, updated = gate.check_out(lot.feed(), lot.vehicles(), lot.stays(), as_date(day))
-    out = out or fresh_folder(spark, "check_out")
-    tables.write_table(outcomes, f"{out}/outcomes")
-    tables.write_stays(updated, f"{out}/stays")
-    return spark.read.parquet(f"{out}/outcomes").select("event_id", "vehicle_id", "outcome", "stay_id", "fee")
+    """One day's exits as a batch: only the entry dates of closed stays are written anew in the stays table that ``out`` holds."""
+    day = as_date(day)
+    return _day_batch(spark, root, out or fresh_folder(spark, "check_out"), f"exits {day}", lambda *tables: gate.check_out(*tables, day))
 
 
 def gate_traffic_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -459,16 +498,25 @@ def validate_registrations(spark: SparkSession, root: str) -> DataFrame:
     return registry.validate_registrations(Lot(spark, root).registrations())
 
 
-def register_vehicles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Registers new plates; writes the registry with the new vehicles appended."""
+def _reserving(spark: SparkSession, ids: str | None) -> registry.Reserve | None:
+    return (lambda count, above: reserve_ids(spark, ids, count, above)) if ids else None
+
+
+def register_vehicles(spark: SparkSession, root: str, out: str | None = None, ids: str | None = None) -> DataFrame:
+    """Registers new plates; writes the registry with the new vehicles appended.
+
+    ``ids`` names the folder where runs that share a registry reserve vehicle ids.
+    """
     lot = Lot(spark, root)
     vehicles = lot.vehicles()
     mark = registry.high_water_mark(vehicles, lot.stay_dump())
-    outcomes, reg = registry.register_vehicles(vehicles, lot.registrations(), mark)
+    outcomes, reg = registry.register_vehicles(vehicles, lot.registrations(), mark, _reserving(spark, ids))
     out = out or fresh_folder(spark, "register")
-    tables.write_table(outcomes, f"{out}/outcomes")
-    tables.write_table(reg, f"{out}/vehicles")
-    return spark.read.parquet(f"{out}/outcomes")
+    folder = new_folder(out)
+    tables.write_table(outcomes, f"{folder}/outcomes")
+    tables.write_table(reg, f"{folder}/vehicles")
+    publish(spark, out, {"outcomes": f"{folder}/outcomes", "vehicles": f"{folder}/vehicles"})
+    return spark.read.parquet(f"{folder}/outcomes")
 
 
 def assign_vehicle_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -507,17 +555,26 @@ def plate_case_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.plate_case_conflicts(Lot(spark, root).vehicles())
 
 
-def apply_registry_requests(spark: SparkSession, root: str, out: str | None = None, stored_mark: int | None = None) -> DataFrame:
-    """The whole registry job; writes the final registry and the new id high-water mark."""
+def apply_registry_requests(
+    spark: SparkSession, root: str, out: str | None = None, stored_mark: int | None = None, ids: str | None = None
+) -> DataFrame:
+    """The whole registry job; publishes the final registry and the largest vehicle id ever used.
+
+    A later run into the same ``out`` numbers its vehicles above that id. ``ids``
+    names the folder where runs that share a registry reserve vehicle ids.
+    """
     lot = Lot(spark, root)
+    out = out or fresh_folder(spark, "registry")
+    if stored_mark is None:
+        stored_mark = last_release(spark, out)[1].get("mark")
     run = registry.apply_registry_requests(
-        lot.vehicles(), lot.registrations(), lot.edits(), lot.deletions(), lot.stay_dump(), stored_mark
+        lot.vehicles(), lot.registrations(), lot.edits(), lot.deletions(), lot.stay_dump(), stored_mark, reserve=_reserving(spark, ids)
     )
-    out = out or fresh_folder(spark, "registry")
-    tables.write_table(run.outcomes, f"{out}/outcomes")
-    tables.write_table(run.vehicles, f"{out}/vehicles")
-    spark.createDataFrame([(run.mark,)], "mark long").write.parquet(f"{out}/mark")
-    return spark.read.parquet(f"{out}/outcomes")
+    folder = new_folder(out)
+    tables.write_table(run.outcomes, f"{folder}/outcomes")
+    tables.write_table(run.vehicles, f"{folder}/vehicles")
+    publish(spark, out, {"outcomes": f"{folder}/outcomes", "vehicles": f"{folder}/vehicles", "mark": run.mark})
+    return spark.read.parquet(f"{folder}/outcomes")
 
 
 def registry_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -629,24 +686,24 @@ def stored_stays_report(
 ) -> DataFrame:
     """The report screen over the stored stays table, so gate movements stand beside the older history.
 
-    ``out`` names where a gate or load job published a stays table; without it
+    ``out`` names where any gate or load job keeps a stays table; without it
     the gate log is processed first. Only the period's entry dates are read. The
     three chart series and the end date's dashboard are written beside the report.
     """
     if out is None:
         out = fresh_folder(spark, "gate")
         process_gate_log(spark, root, out)
-    stored = f"{tables.released(spark, out)}/stays"
+    stored = StayTable(**last_release(spark, out)[1]["stays"])
     first, last = _report_period(end, start)
-    rep = reports.filtered_report(tables.read_stays(spark, stored, (first, last)), Lot(spark, root).vehicles(), last, first, vehicle_type)
+    rep = reports.filtered_report(stored.read(spark, (first, last)), Lot(spark, root).vehicles(), last, first, vehicle_type)
     folder = fresh_folder(spark, "stored_report")
     tables.write_table(rep, f"{folder}/report")
     rep = spark.read.parquet(f"{folder}/report")
     tables.write_table(metrics.revenue_by_entry_day(rep), f"{folder}/chart_revenue_by_day")
     tables.write_table(metrics.type_distribution(rep), f"{folder}/chart_types")
     tables.write_table(metrics.avg_hours_by_entry_day(rep), f"{folder}/chart_mean_hours")
-    tables.write_table(metrics.dashboard(tables.read_stays(spark, stored), last), f"{folder}/dashboard")
-    return rep.select("position", "stay_id", "plate", "vehicle_type", "entry_ts", "exit_ts", "hours", "fee")
+    tables.write_table(metrics.dashboard(stored.read(spark), last), f"{folder}/dashboard")
+    return rep.select("position", "stay_id", "plate", "vehicle_type", "entry_ts", "exit_ts", "hours", "fee").orderBy("position")
 
 
 def menu_report_export(spark: SparkSession, root: str, month: str = DEFAULT_MONTH, out: str | None = None) -> DataFrame:
@@ -669,10 +726,21 @@ def menu_report_export(spark: SparkSession, root: str, month: str = DEFAULT_MONT
     return rep.select(F.lit(title).alias("title"), *reports.FULL)
 
 
+def _gate_batches(spark: SparkSession, root: str, run_dir: str) -> StayTable:
+    lot = Lot(spark, root)
+    return run_gate_batches(spark, lot.feed(), lot.vehicles(), lot.stays(), run_dir)
+
+
 def incremental_gate_batches(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
     """The gate log applied one day at a time; rerunning with the same ``run_dir`` resumes."""
-    from lotflow.plans.incremental import run_gate_batches
+    return _gate_batches(spark, root, run_dir or fresh_folder(spark, "gate_batches")).read(spark)
 
-    lot = Lot(spark, root)
-    run_dir = run_dir or fresh_folder(spark, "gate_batches")
-    return run_gate_batches(spark, lot.feed(), lot.vehicles(), lot.stays(), run_dir)
+
+def refresh_day_figures(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Dashboard and chart figures of every day, kept current as the gate log is applied one day at a time.
+
+    Each batch adds its own changes to the stored totals, and the figures are read
+    from these alone. ``run_dir`` may be that of :func:`incremental_gate_batches`.
+    """
+    table = _gate_batches(spark, root, run_dir or fresh_folder(spark, "day_figures"))
+    return metrics.day_figures(spark.read.parquet(table.totals))

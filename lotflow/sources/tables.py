@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,38 +53,6 @@ def insert_stays(stays: DataFrame, table: str) -> None:
     dated.repartitionByRange("entry_date", "stay_id").write.insertInto(table)
 
 
-def read_stays(spark: SparkSession, path: str, entered: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
-    """Reads a stays table written by :func:`write_stays`; ``entered`` limits the entry dates read, both included."""
-    stays = spark.read.parquet(path)
-    if entered is not None:
-        stays = stays.where(F.col("entry_date").between(*map(F.lit, entered)))
-    return stays.select("stay_id", "vehicle_id", "entry_ts", "exit_ts", "fee")
-
-
-def new_release(out: str) -> str:
-    """An unused folder below ``out`` for one run of a job that may be run again or stopped halfway."""
-    return f"{out.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-
-
-def publish(spark: SparkSession, out: str, folder: str) -> None:
-    """Makes a finished folder the one that :func:`released` names. Earlier ones stay for their readers."""
-    number = _releases(spark, out)[0] + 1
-    spark.createDataFrame([(number, folder)], "number int, folder string").write.mode("append").parquet(f"{out.rstrip('/')}/published")
-
-
-def released(spark: SparkSession, out: str) -> str | None:
-    """The folder last published below ``out``, or None."""
-    return _releases(spark, out)[1]
-
-
-def _releases(spark: SparkSession, out: str) -> tuple[int, str | None]:
-    try:
-        last = spark.read.parquet(f"{out.rstrip('/')}/published").agg(F.max(F.struct("number", "folder")).alias("x")).first()["x"]
-    except AnalysisException:
-        last = None
-    return (last["number"], last["folder"]) if last else (0, None)
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes any result as Parquet."""
     df.write.mode(mode).parquet(path)

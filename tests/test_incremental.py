@@ -1,12 +1,14 @@
 import datetime as dt
 from decimal import Decimal
 
-from lotflow.operators import gate
+import pytest
+
+from lotflow.operators import gate, metrics
 from lotflow.plans import jobs
 from lotflow.plans.incremental import run_gate_batches
 from lotflow.schemas import GATE_FEED, STAYS, VEHICLES
 from lotflow.session import fresh_folder
-from lotflow.sources import tables
+from lotflow.sources.releases import last_release
 
 
 def ts(s):
@@ -39,9 +41,10 @@ def test_day_batches_equal_whole_log_and_resume(spark):
     whole, _ = gate.process_gate_log(feed, vehicles, history)
     expected = sorted(tuple(r) for r in whole.collect())
     run_dir = fresh_folder(spark, "batches-test")
-    first = sorted(tuple(r) for r in run_gate_batches(spark, feed, vehicles, history, run_dir).collect())
-    again = sorted(tuple(r) for r in run_gate_batches(spark, feed, vehicles, history, run_dir).collect())
-    assert first == expected == again
+    first = sorted(tuple(r) for r in run_gate_batches(spark, feed, vehicles, history, run_dir).read(spark).collect())
+    done = last_release(spark, run_dir)
+    again = sorted(tuple(r) for r in run_gate_batches(spark, feed, vehicles, history, run_dir).read(spark).collect())
+    assert first == expected == again and last_release(spark, run_dir) == done
     assert {r[0] for r in expected} == {500, 501, 2, 4, 6}
 
     # Two events that arrive after their day was done: the run goes back to that day.
@@ -52,7 +55,29 @@ def test_day_batches_equal_whole_log_and_resume(spark):
     )
     expected = sorted(tuple(r) for r in gate.process_gate_log(late, vehicles, history)[0].collect())
     resumed = run_gate_batches(spark, late, vehicles, history, run_dir)
-    assert sorted(tuple(r) for r in resumed.collect()) == expected != first
+    assert sorted(tuple(r) for r in resumed.read(spark).collect()) == expected != first
+    # The first day's exits changed, so its batch and the two after it were applied again.
+    assert last_release(spark, run_dir)[0] == done[0] + 3
+    figures = {r["day"]: tuple(r)[1:] for r in metrics.day_figures(spark.read.parquet(resumed.totals)).collect()}
+    assert figures == plain_figures(resumed.read(spark), vehicles)
+
+
+def plain_figures(stays, vehicles):
+    """Every calendar day's figures worked out from all stays."""
+    rows, known = stays.collect(), {r["vehicle_id"] for r in vehicles.collect()}
+    days = [t.date() for r in rows for t in (r["entry_ts"], r["exit_ts"]) if t]
+    found, parked = {}, 0
+    for day in (min(days) + dt.timedelta(n) for n in range((max(days) - min(days)).days + 1)):
+        entries = [r for r in rows if r["entry_ts"].date() == day]
+        exits = [r for r in rows if r["exit_ts"] and r["exit_ts"].date() == day]
+        own = [r for r in entries if r["vehicle_id"] in known]
+        hours = [(r["exit_ts"] - r["entry_ts"]) / dt.timedelta(hours=1) for r in own if r["exit_ts"]]
+        parked += len(entries) - len(exits)
+        found[day] = (
+            len(entries), len(exits), sum((r["fee"] or 0 for r in exits), Decimal("0.00")), parked,
+            sum((r["fee"] or 0 for r in own), Decimal("0.00")), pytest.approx(sum(hours) / len(hours)) if hours else None,
+        )
+    return found
 
 
 def test_writing_jobs_can_run_again(spark, data_dir):
@@ -60,8 +85,7 @@ def test_writing_jobs_can_run_again(spark, data_dir):
     first = jobs.process_gate_log(spark, f"{data_dir}/sf0.001", out)
     again = jobs.process_gate_log(spark, f"{data_dir}/sf0.001", out)
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
-    folder = tables.released(spark, out)
-    quarantine = spark.read.parquet(f"{folder}/quarantine").count()
+    quarantine = spark.read.parquet(last_release(spark, out)[1]["quarantine"]).count()
     dump = spark.read.parquet(f"{data_dir}/sf0.001/movimentacoes.parquet").count()
     assert quarantine == dump - jobs.Lot(spark, f"{data_dir}/sf0.001").stays().count()
     report = jobs.stored_stays_report(spark, f"{data_dir}/sf0.001", out=out)
