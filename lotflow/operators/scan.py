@@ -61,9 +61,10 @@ def slice_bounds(df: DataFrame, keys: list[str], position: str, slice_rows: int
     At most ``rows / slice_rows`` keys qualify, so the result stays small. Only
     their rows are sketched for quantiles, and only if there are such keys.
     """
-    heavy = materialized(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(slice_rows)), "heavy_keys")
-    if heavy.isEmpty():
-        return df.sparkSession.createDataFrame([], T.StructType([*heavy.drop("_n").schema, T.StructField(BOUNDS, T.ArrayType(T.LongType()))]))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if (sizes.agg(F.max("_n")).first()[0] or 0) <= slice_rows:
+        return df.sparkSession.createDataFrame([], T.StructType([*sizes.drop("_n").schema, T.StructField(BOUNDS, T.ArrayType(T.LongType()))]))
+    heavy = materialized(sizes.filter(F.col("_n") > F.lit(slice_rows)), "heavy_keys")
     steps = [k / MAX_SLICES for k in range(1, MAX_SLICES)]
     cuts = df.join(heavy, keys).groupBy(*keys).agg(
         F.first("_n").alias("_n"), F.percentile_approx(F.col(position).cast("long"), steps, 40 * MAX_SLICES).alias("_cuts")

@@ -113,11 +113,15 @@ def listing_rows(numbered_report: DataFrame, title: str) -> DataFrame:
     return head.unionByName(stays).unionByName(tail)
 
 
-def export_listing(numbered_report: DataFrame, path: str, title: str) -> DataFrame:
-    """Writes the printable listing as one text file, lines in order, cells tab-separated."""
+def export_listing(numbered_report: DataFrame, path: str, title: str, opening: str = "") -> DataFrame:
+    """Writes the printable listing as one text file, lines in order, cells tab-separated, and returns its lines.
+
+    ``opening`` holds constant words that stand before the title in the file only.
+    """
     lines = listing_rows(numbered_report, title)
     # One text file is one task; sorting inside it is what guarantees the line order.
-    text = lines.repartition(1).sortWithinPartitions("line_no").select(F.array_join("cells", "\t").alias("value"))
+    value = F.concat(F.when(F.col("kind") == F.lit("title"), F.lit(opening)).otherwise(F.lit("")), F.array_join("cells", "\t"))
+    text = lines.repartition(1).sortWithinPartitions("line_no").select(value.alias("value"))
     text.write.mode("overwrite").text(path)
     return lines
 

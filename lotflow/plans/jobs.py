@@ -627,8 +627,8 @@ def export_summary(
     return exports.export_summary(rep, f"{out}/{name}/summary", exports.period_label(first, last), vehicle_type)
 
 
-# Title of the printed filtered report; the lot's name goes where the stars are.
-LISTING_TITLE = "Relatório de *** - {period}"
+# Opening words of the printed filtered report's title.
+LISTING_OPENING = "Relatório de Estacionamento - "
 
 
 def export_listing(
@@ -637,23 +637,26 @@ def export_listing(
     end=DEFAULT_RANGE[1],
     start=None,
     vehicle_type: str = reports.ALL_TYPES,
-    title: str | None = None,
+    opening: str = LISTING_OPENING,
     out: str | None = None,
 ) -> DataFrame:
-    """The printable filtered report, written as one text file; returns its lines."""
+    """The printable filtered report, written as one text file; returns its lines.
+
+    The file's title begins with ``opening``; the returned one is the part that depends on the report.
+    """
     rep, first, last = _filtered(spark, root, end, start, vehicle_type)
-    title = title or LISTING_TITLE.format(period=exports.period_label(first, last))
+    title = exports.period_label(first, last)
     if vehicle_type != reports.ALL_TYPES:
         title += f" - Tipo: {vehicle_type}"
     out = out or fresh_folder(spark, "listing")
-    return exports.export_listing(rep, f"{out}/{exports.export_name(first, last, vehicle_type)}", title)
+    return exports.export_listing(rep, f"{out}/{exports.export_name(first, last, vehicle_type)}", title, opening)
 
 
 def export_reports_by_type(spark: SparkSession, root: str, end=DEFAULT_RANGE[1], start=None, out: str | None = None) -> DataFrame:
     """The period's report exported for every vehicle type at once, and for all types together."""
     rep, first, last = _filtered(spark, root, end, start, reports.ALL_TYPES)
     out = out or fresh_folder(spark, "exports_by_type")
-    return exports.export_reports_by_type(rep, first, last, LISTING_TITLE.format(period=""), out)
+    return exports.export_reports_by_type(rep, first, last, LISTING_OPENING, out)
 
 
 def period_report_export(
@@ -674,10 +677,10 @@ def period_report_export(
         metrics.avg_hours_by_entry_day(rep).write.parquet(f"{folder}/chart_mean_hours")
         exports.export_detail(rep, f"{folder}/detail")
         exports.export_summary(rep, f"{folder}/summary", exports.period_label(first, last), vehicle_type)
-        title = LISTING_TITLE.format(period=exports.period_label(first, last))
+        title = exports.period_label(first, last)
         if vehicle_type != reports.ALL_TYPES:
             title += f" - Tipo: {vehicle_type}"
-        exports.export_listing(rep, f"{folder}/listing", title)
+        exports.export_listing(rep, f"{folder}/listing", title, LISTING_OPENING)
     return rep.select("position", "stay_id", *reports.display_columns())
 
 

@@ -40,11 +40,11 @@ def add_vehicle_type_column(spark: SparkSession, table: str, column: str = "vehi
 def write_stays(stays: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Writes a stays table partitioned by entry date.
 
-    Rows are range-partitioned on (entry date, stay id) first, so each task
-    writes a run of consecutive days and a busy day is split across tasks.
+    Each date goes to one task, which has further dates if they are small; Spark
+    spreads a busy date over several.
     """
     dated = stays.withColumn("entry_date", F.to_date("entry_ts"))
-    dated.repartitionByRange("entry_date", "stay_id").write.mode(mode).partitionBy("entry_date").parquet(path)
+    dated.hint("rebalance", "entry_date").write.mode(mode).partitionBy("entry_date").parquet(path)
 
 
 def insert_stays(stays: DataFrame, table: str) -> None:
