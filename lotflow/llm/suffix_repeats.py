@@ -13,7 +13,7 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.llm.block_repeats import _with_columns
@@ -109,27 +109,28 @@ def repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     repeated = F.col("least") < place if keep == "first" else F.col("least") < F.col("most")
     matched = common.join(known, "w").where(repeated).select("t", "start", (F.col("start") + length).alias("stop"))
 
-    spans = sorted_out.union(matched).groupBy("t").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-    known = shared.copies.join(spans, "t", "left")
-
-    @F.pandas_udf("n_bytes long, spans array<struct<start:int,stop:int>>, kept binary")
-    def cut(texts: pd.Series, found: pd.Series, whole: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, ranges, copied in zip(texts, found, whole):
-            data = (value or "").encode()
-            edges = np.zeros(len(data) + 1, np.int64)
-            if copied and len(data) >= length:
-                ranges = [{"start": 0, "stop": len(data)}]
-            if ranges is not None and len(ranges):
-                np.add.at(edges, [x["start"] for x in ranges], 1)
-                np.add.at(edges, [x["stop"] for x in ranges], -1)
-            turns = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False)).reshape(-1, 2).tolist()
-            stays = [0, *(x for turn in turns for x in turn), len(data)]
-            rows.append((len(data), [{"start": a, "stop": b} for a, b in turns], b"".join(data[a:b] for a, b in zip(stays[::2], stays[1::2]))))
-        return pd.DataFrame(rows, columns=["n_bytes", "spans", "kept"])
+    # Spans that touch or overlap become one; a text's spans are no more than its windows.
+    in_text = Window.partitionBy("t").orderBy("start", "stop")
+    reach = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = sorted_out.union(matched).withColumn("apart", F.when(reach >= F.col("start"), 0).otherwise(1))
+    runs = apart.withColumn("run", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, 0))).groupBy("t", "run")
+    runs = runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    known = shared.copies.join(runs.groupBy("t").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found")), "t", "left")
 
     keyed = docs.withColumn("_t", F.when(F.col(doc_id).isNotNull(), F.xxhash64(text)))
     joined = keyed.join(known, (keyed["_t"] == known["t"]) & keyed[text].isNotNull(), "left")
     copied = keyed[doc_id] > known["first"] if keep == "first" else known["copies"] > 1
-    found = joined.withColumn("_cut", cut(keyed[text], known["found"], F.coalesce(copied, F.lit(False))))
+    data = F.coalesce(keyed[text].cast("binary"), F.lit(b""))
+    size = F.octet_length(data)
+    nothing = F.array().cast("array<struct<start:int,stop:int>>")
+    whole = F.array(F.struct(F.lit(0).alias("start"), size.alias("stop")))
+    spans = F.when(F.coalesce(copied, F.lit(False)) & (size >= length), whole).otherwise(F.coalesce(known["found"], nothing))
+    # What stays lies between the end of one span and the start of the next.
+    stays = F.arrays_zip(
+        F.concat(F.array(F.lit(0)), F.transform(spans, lambda x: x["stop"])).alias("start"),
+        F.concat(F.transform(spans, lambda x: x["start"]), F.array(size)).alias("stop"),
+    )
+    kept = F.aggregate(stays, F.lit(b""), lambda done, x: F.concat(done, F.substring(data, x["start"] + 1, x["stop"] - x["start"])))
+    kept = F.when(F.size(spans) == 0, data).otherwise(kept)
+    found = joined.withColumn("_cut", F.struct(size.cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept")))
     return _with_columns(docs, found, "_cut", ["n_bytes", "spans", "kept"])
