@@ -21,6 +21,8 @@ HASH_SEED = 42
 #: fingerprints are linked through keys that blank two bits of the whole
 #: fingerprint, whose members are all near one another, so one link each will do.
 CROWDED = 48
+#: Index rows that one task makes.
+KEYS_A_TASK = 500_000
 _BITS = 64
 _CHUNK = 1 << 16
 
@@ -71,7 +73,9 @@ def near_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
             keys.append((_signed(segment & ~blank), _signed(blank), _signed(rest)))
     # One row per key kind: bits compared, bit blanked, bits left over.
     kinds = F.array(*(F.struct(F.lit(i).alias("kind"), *(F.lit(v).alias(n) for n, v in zip(("kept", "blank", "rest"), key))) for i, key in enumerate(keys)))
-    keyed = prints.select("f", F.explode(kinds).alias("k")).select(
+    # Each fingerprint grows to one row per key, so few of them go to a task.
+    spread = prints.repartition(max(1, -(-prints.count() * len(keys) // KEYS_A_TASK)), "f")
+    keyed = spread.select("f", F.explode(kinds).alias("k")).select(
         "f", F.col("k.kind").alias("kind"), F.col("f").bitwiseAND(F.col("k.kept")).alias("key"), F.col("k.blank").alias("blank"), F.col("k.rest").alias("rest")
     )
     sizes = keyed.groupBy("kind", "key").agg(F.count("*").alias("n")).where("n > 1")
