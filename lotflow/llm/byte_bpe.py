@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from itertools import chain
+from collections.abc import Callable, Hashable
 
+import numpy as np
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,28 @@ from pyspark.sql import types as T
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 500_000
+#: Encoded pieces, and as many pairs of neighbours, that a Python worker remembers since it last let older ones go.
+REMEMBERED = 250_000
+
+
+class Remembered(dict):
+    """Results of ``work``, worked out once and kept for as long as they are asked for.
+
+    When ``most`` results are held they become the older ones, and those not
+    asked for until the next time this happens are forgotten.
+    """
+
+    def __init__(self, work: Callable[[Hashable], object], most: int):
+        super().__init__()
+        self.work, self.most, self.older = work, most, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(key)
+        self[key] = found = self.work(key) if found is None else found
+        return found
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -31,18 +52,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairEncoder:
-    """Encodes and decodes with one vocabulary of byte strings and their merge ranks."""
+    """Encodes and decodes with one vocabulary of byte strings and their merge ranks.
+
+    A smaller number of ``remembered`` results saves memory and costs time.
+    """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, pattern
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED):
+        self.ranks, self.pattern, self.remembered = ranks, pattern, remembered
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._prepare()
 
     def __getstate__(self):
-        return self.ranks, self.pattern, self._halves
+        return self.ranks, self.pattern, self.remembered, self._halves
 
     def __setstate__(self, state):
-        self.ranks, self.pattern, self._halves = state
+        self.ranks, self.pattern, self.remembered, self._halves = state
         self._prepare()
 
     def _prepare(self) -> None:
@@ -55,8 +79,8 @@ class BytePairEncoder:
             sizes[token[-2:]].add(len(token))
         # Token lengths to try at a prefix, by the prefix's last two bytes.
         self._sizes = {end: sorted(found | {1}) for end, found in sizes.items()}
-        self._apart: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._apart = Remembered(lambda pair: self._seam_merge(*pair) == float("inf"), self.remembered)
+        self._pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), np.int32).tobytes(), self.remembered)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that stand at one edge of ``token`` while it is merged, each with the rank of the merge that ends it."""
@@ -95,33 +119,22 @@ class BytePairEncoder:
     def _reachable(self, token: int) -> bool:
         return len(self.tokens[token]) == 1 or self._merged_from(token) is not None
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        if len(self._apart) >= 2_000_000:
-            self._apart.clear()
-        self._apart[pair] = apart = self._seam_merge(*pair) == float("inf")
-        return apart
-
     def extend(self, data: bytes, last: list[int]) -> list[int]:
         """Fill ``last`` up to the length of ``data``: entry i is the last token of the encoding of ``data[:i + 1]``.
 
         Entries already there are kept, so appending bytes costs only those bytes.
         """
-        token_of, sizes_of, known = self._usable.get, self._sizes.get, self._apart.get
+        token_of, sizes_of, apart = self._usable.get, self._sizes.get, self._apart
         for end in range(len(last) + 1, len(data) + 1):
-            for size in sizes_of(data[end - 2 : end], (1,)) if end > 1 else (1,):
-                if size > end:
+            token = token_of(data[:end])
+            if token is None:
+                for size in sizes_of(data[end - 2 : end], (1,)):
+                    if size < end:
+                        token = token_of(data[end - size : end])
+                        if token is not None and apart[last[end - size - 1], token]:
+                            break
+                else:
                     raise ValueError("no token of the vocabulary can end here")
-                token = token_of(data[end - size : end])
-                if token is None:
-                    continue
-                if size == end:
-                    break
-                pair = last[end - size - 1], token
-                apart = known(pair)
-                if apart or apart is None and self._stay_apart(pair):
-                    break
-            else:
-                raise ValueError("no token of the vocabulary can end here")
             last.append(token)
         return last
 
@@ -154,36 +167,31 @@ class BytePairEncoder:
         whole = self.ranks.get(data)
         return [whole] if whole is not None else self.walk(data, self.extend(data, []))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Encode a text, every match of the split pattern by itself."""
-        pieces, known = self._split.findall(text), self._pieces
-        if len(known) >= REMEMBERED_PIECES:
-            known.clear()
-        for piece in set(pieces).difference(known):
-            known[piece] = tuple(self.encode_piece(piece.encode()))
-        return list(chain.from_iterable(map(known.__getitem__, pieces)))
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split.findall(text))), np.int32)
 
     def decode(self, ids) -> bytes:
         """The bytes of a sequence of token ids."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _shared(spark: SparkSession, ranks: dict[bytes, int]):
+def _shared(spark: SparkSession, ranks: dict[bytes, int], remembered: int = REMEMBERED):
     # A vocabulary is a fixed file of a few megabytes, whatever the corpus.
-    return spark.sparkContext.broadcast(BytePairEncoder(ranks))
+    return spark.sparkContext.broadcast(BytePairEncoder(ranks, remembered=remembered))
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: str = "tokens") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", tokens: str = "tokens", remembered: int = REMEMBERED) -> DataFrame:
     """Add ``tokens``, the ids of each whole text, replacing a column of that name.
 
     A null or empty text has no ids. Rows are independent of one another, so
-    repeated rows, extra columns and empty tables need no special care.
+    repeated rows, extra columns and empty tables need no special care. See :class:`BytePairEncoder` for ``remembered``.
     """
-    encoder = _shared(docs.sparkSession, ranks)
+    encoder = _shared(docs.sparkSession, ranks, remembered)
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(texts):
-        return texts.map(lambda x: encoder.value.encode(x) if x else [])
+        return texts.map(lambda x: encoder.value.encode(x or ""))
 
     return docs.withColumn(tokens, encode(F.col(text)))
 

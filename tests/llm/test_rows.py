@@ -65,6 +65,15 @@ def test_appends_and_edits_update_stored_tokens(ranks):
         assert last == encoder.extend(changed, [])
 
 
+def test_forgotten_pieces_encode_alike(ranks):
+    texts = [" ".join(np.random.default_rng(k).permutation("gathering thunder 1234 naïve дом over there again".split())) for k in range(20)]
+    forgetful, plain = BytePairEncoder(ranks, remembered=3), BytePairEncoder(ranks)
+    for text in texts:
+        assert forgetful.encode(text).tolist() == plain.encode(text).tolist()
+        assert forgetful.decode(forgetful.encode(text).tolist()).decode() == text
+        assert len(forgetful._pieces) <= 3
+
+
 def test_languages_of_whole_and_mixed_texts(spark):
     # Made-up sentences in three languages.
     words = {"en": "the house and this thing with which they were", "de": "das haus und dieses ding mit der sie waren nicht", "ru": "дом и эта вещь которая была с ними"}
