@@ -22,6 +22,8 @@ from lotflow.session import fresh_folder
 
 #: Documents that Spark hands to a Python worker at once. Workers outlive a stage and keep much of the memory they once needed.
 BATCH_DOCUMENTS = 1_000
+#: Encoded pieces that such a worker remembers, on top of what earlier stages left it with.
+REMEMBERED_PIECES = 100_000
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -74,7 +76,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 @in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document that is left."""
-    encoded = encode_texts(docs.select("doc_id", "text"), default_ranks())
+    encoded = encode_texts(docs.select("doc_id", "text"), default_ranks(), remembered=REMEMBERED_PIECES)
     return encoded.select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"))
 
 
