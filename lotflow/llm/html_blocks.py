@@ -15,7 +15,8 @@ _INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd label ma
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
+    # An svg element may close itself; the other hidden ones run on to their end tag.
+    rf"""<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<(?P<hidden>{_HIDDEN})(?=[\s/>]).*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*(?:>|\Z))""",
     re.I | re.S,
 )

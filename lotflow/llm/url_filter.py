@@ -76,7 +76,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
     labels = F.array(*map(F.lit, sorted(shapes["labels"]))).cast("array<int>")
     lengths = F.array(*map(F.lit, sorted(shapes["lengths"]))).cast("array<int>")
 
-    located = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    # The page's own columns stay apart, so no name of theirs can clash with the ones below.
+    located = pages.select(F.struct("*").alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     # Popular addresses are expanded once, not once per page.
     addresses = located.select(F.col("host").alias("_host"), F.col("path").alias("_path")).distinct()
     parts = F.split("_host", r"\.")
@@ -97,6 +98,6 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: s
         F.max(F.struct(F.length("_rule"), "_host_length", "_verdict", "_rule")).alias("_best")
     )
     joined = located.join(best, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left")
-    return joined.withColumns(
-        {"rule": F.col("_best._rule"), "verdict": F.coalesce("_best._verdict", F.lit(default))}
-    ).drop("_host", "_path", "_best")
+    judged = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("_best._rule"), "verdict": F.coalesce("_best._verdict", F.lit(default))}
+    kept = [F.col("page").getField(name).alias(name) for name in pages.columns if name not in judged]
+    return joined.select(*kept, *(column.alias(name) for name, column in judged.items()))

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from lotflow.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, decode_tokens, encode_texts, read_ranks
 from lotflow.llm.html_blocks import PathFeatures, page_blocks
@@ -34,9 +35,10 @@ def test_url_rules(spark):
         None: (None, "allow"),
         "http://org/" + "a/" * 5000: ("org/", "allow"),
     }
-    pages = spark.createDataFrame([(u, "kept", 1) for u in urls] * 2, "url string, host string, _rule int")
+    pages = spark.createDataFrame([(u, "kept", 1) for u in urls] * 2, "url string, host string, _host int").withColumns({"_path": F.lit(2), "_best": F.lit(3), "_rule": F.lit(4), "page": F.lit(5)})
     rows = filter_urls(pages, url_rules(spark, URL_RULES)).collect()
     assert len(rows) == 2 * len(urls)
+    assert {(r["_host"], r["_path"], r["_best"], r["_rule"], r["page"]) for r in rows} == {(1, 2, 3, 4, 5)}
     assert all((r["rule"], r["verdict"]) == urls[r["url"]] for r in rows)
     assert {r["host"] for r in rows if r["url"] and "EXAMPLE" in r["url"]} == {"example.org"}
     assert filter_urls(pages.limit(0), url_rules(spark, URL_RULES)).count() == 0
@@ -94,6 +96,8 @@ def test_blocks_of_broken_markup():
     page = "<p>a <b>b<br>c<p>d&amp;e &lt;x&gt;<script>if (a<b) '</p>'</script> f<li>g</ul>h<!-- no --> <a href='>'>i</a> 1 < 2"
     assert page_blocks(page, PathFeatures())[0] == ["a b", "c", "d&e <x> f", "g", "h i 1 < 2"]
     assert page_blocks("", PathFeatures())[0] == []
+    drawn = "<p>a<svg/>b <svg class='x' />c</p><svg><path d='1'/><text>no</text></svg><p>d"
+    assert page_blocks(drawn, PathFeatures())[0] == ["ab c", "d"]
 
 
 def test_gradients_of_the_labeller():
