@@ -23,7 +23,7 @@ from lotflow.plans import exports
 from lotflow.plans.incremental import run_gate_batches
 from lotflow.schemas import GATE_READINGS, REQUEST_TIMES
 from lotflow.session import fresh_folder
-from lotflow.sources import dumps, tables
+from lotflow.sources import dumps, tables, text_dumps
 from lotflow.sources.releases import last_release, new_folder, publish, reserve_ids
 from lotflow.sources.stay_table import StayTable, apply_changes, store_stays
 
@@ -117,6 +117,23 @@ def load_stay_history(spark: SparkSession, root: str, out: str | None = None) ->
     return table.read(spark)
 
 
+def import_text_dumps(spark: SparkSession, vehicles: str, stays: str, out: str | None = None) -> DataFrame:
+    """Loads text exports of the registry and the stay history; returns the records set aside.
+
+    Both tables and the quarantine are published together. A record set aside keeps
+    its exact text, so it can be mended and loaded again.
+    """
+    out = out or fresh_folder(spark, "import")
+    folder = new_folder(out)
+    vehicle_records = text_dumps.read_vehicle_export(spark, vehicles)
+    stay_records = text_dumps.read_stay_export(spark, stays)
+    tables.write_table(dumps.load_vehicle_registry(text_dumps.whole_rows(vehicle_records)), f"{folder}/vehicles")
+    table = store_stays(spark, dumps.load_stay_history(text_dumps.whole_rows(stay_records)), folder)
+    tables.write_table(text_dumps.set_aside(vehicle_records, stay_records), f"{folder}/quarantine")
+    publish(spark, out, {"stays": table.content(), "vehicles": f"{folder}/vehicles", "quarantine": f"{folder}/quarantine"})
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
 def quarantine_stay_dump(spark: SparkSession, root: str) -> DataFrame:
     """Stay dump rows whose times cannot be read, with the reason."""
     return dumps.quarantine_stay_dump(Lot(spark, root).stay_dump())

@@ -8,7 +8,7 @@ times cannot be read go to a quarantine rather than into the stays table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +98,11 @@ def _parsed(dump: DataFrame) -> DataFrame:
     )
 
 
+def has_unreadable_time(entry: Column, exit_: Column) -> Column:
+    """Whether a stay's entry text is no readable time, or its exit text is present and is none."""
+    return parse_clock_text(entry).isNull() | (exit_.isNotNull() & parse_clock_text(exit_).isNull())
+
+
 def _readable(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("_entry_ts").isNotNull() & (F.col("saida").isNull() | F.col("_exit_ts").isNotNull()))
 
