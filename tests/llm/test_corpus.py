@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotflow.llm import simhash, suffix_repeats
 from lotflow.llm.block_repeats import repeated_passages
@@ -85,6 +86,15 @@ def test_groups_of_near_fingerprints(spark, monkeypatch, crowded, distance):
     assert all(roots.get(x, x) == min(groups[x]) for x in signed)
 
 
+def test_near_duplicates_never_pass_through_one_machine(spark, capsys):
+    prints = spark.range(5).select(F.col("id").alias("f"))
+    simhash.near_fingerprints(prints).explain()
+    docs = spark.createDataFrame([(1, "a text"), (2, "another one")], "doc_id long, text string")
+    simhash.near_duplicates(docs).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_near_duplicates_of_odd_rows(spark):
     text = " ".join(f"word{k}" for k in range(400))
     rows = [(3, text), (2, text.upper()), (5, text + " more"), (9, "quite another text"), (8, None), (7, ""), (None, text), (3, text)]
