@@ -91,6 +91,7 @@ def test_near_duplicates_never_pass_through_one_machine(spark, capsys):
     simhash.near_fingerprints(prints).explain()
     docs = spark.createDataFrame([(1, "a text"), (2, "another one")], "doc_id long, text string")
     simhash.near_duplicates(docs).explain()
+    simhash.drop_near_duplicates(docs).explain()
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
 
