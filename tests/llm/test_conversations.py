@@ -64,6 +64,14 @@ def test_trie_of_made_up_conversations(spark, slice_rows):
     assert [(r["conv_id"], r["depth"], r["n_convs"], r["n_leaves"]) for r in nodes.collect()] == [(None, 0, 0, 1)] and ends.count() == 0
 
 
+def test_trie_never_passes_through_one_machine(spark, capsys):
+    frame = spark.createDataFrame([(1, 0, "u", "x", "-"), (2, 0, "u", "x", "-"), (2, 1, "a", "y", "-")], TURNS)
+    for found in conversation_trie(frame):
+        found.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_ranks_of_a_shuffled_list(spark):
     order = random.Random(2).sample(range(10**6), 700)
     arcs = spark.createDataFrame([(a, b, 1, k) for k, (a, b) in enumerate(zip(order, [None, *order]))], "arc long, before long, place long, amount long")
