@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotflow.llm import simhash, suffix_repeats
+from lotflow.llm import neighbours, simhash, suffix_repeats
 from lotflow.llm.block_repeats import repeated_passages
 from lotflow.llm.contamination import decontaminate, find_contamination, split_words
 from lotflow.llm.neighbours import nearest_neighbours
@@ -158,6 +158,20 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(rows.limit(0), rows).count() == 0
 
 
+def test_queries_that_visit_every_share_of_the_vectors(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "COMPARED_AT_ONCE", 7)
+    vectors = np.random.default_rng(6).normal(size=(40, 24))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), k=39).toPandas()
+    for query in range(0, 40, 10):
+        exact = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        assert list(found[found.query_id == query].sort_values("rank").vec_id) == list(np.argsort(exact)[1:])
+    bucketed = rows.selectExpr("vec_id % 3 as bucket", "vec_id as id", "embedding as v")
+    neighbours._compared(bucketed, bucketed, 3).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults with changing endings, hidden in random words.
     pick = random.Random(6)
