@@ -56,6 +56,14 @@ def test_tokens_equal_the_reference_encoder_and_round_trip(spark, ranks):
     assert encode_texts(docs.limit(0), ranks).count() == 0
 
 
+def test_tokens_and_their_bytes_come_from_one_encoding(spark, ranks, capsys):
+    docs = spark.createDataFrame([("It's  a\n\n test. 中文",), ("",), (None,)], "text string")
+    both = encode_texts(docs, ranks, decoded="decoded")
+    assert both.collect() == decode_tokens(encode_texts(docs, ranks), ranks).collect()
+    both.explain()
+    assert capsys.readouterr().out.count("encode(text") == 1
+
+
 def test_appends_and_edits_update_stored_tokens(ranks):
     encoder, random = BytePairEncoder(ranks), np.random.default_rng(0)
     for _ in range(200):
