@@ -1,156 +1,99 @@
 """The gate rules applied continuously to a stream of gate events.
 
-``stream_stays`` emits one transition per event. Events with no plate, an
-unusable exit rate or an unknown plate are emitted at once. The others are
-grouped by vehicle into ``applyInPandasWithState``, whose state per vehicle is
-its open stay and a buffer of events not yet behind the watermark. Buffered
-events are released in ``(ts, event_id)`` order once the watermark passes
-them, because a later event can no longer come before them; an event-time
-timeout wakes a quiet vehicle when that happens. An open stay is never
-expired; the state is removed once the vehicle is out and its buffer empty.
-Events that arrive behind the watermark are dropped, as Spark does for late
-rows; a batch run over the log recovers them.
-
-``stream_dashboard`` and ``stream_parked`` keep the daily figures and the
-parked list current from the transitions, with state bounded by the number
-of days and of vehicles.
+``start_stays_stream`` appends one transition per event to a table. Events with no
+plate, an unusable exit rate or an unknown plate are told at once. The others wait
+until the feed is ``delay`` past them, because a later event can no longer come
+before them. Every micro-batch applies the rules of :mod:`lotflow.operators.gate` to
+the events that still wait and the new ones, starting from the stays then open, so a
+busy vehicle is spread over many tasks. What is kept between micro-batches are the
+open stays, which never expire, and the events of the last ``delay``. An event that
+arrives later than that is dropped; a batch run over the log recovers it.
+
+``start_dashboard_stream``, ``start_parked_stream`` and ``start_outcome_counts_stream``
+keep the daily figures, the parked list and the outcome counts current from the
+transitions, with state bounded by the number of days and of vehicles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import ROUND_HALF_EVEN, Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lotflow.functions.money import DEFAULT_HOURLY_RATE
-from lotflow.functions.text import is_bad_rate, is_empty, parse_rate, upper_text
-from lotflow.functions.times import epoch_micros, short_text
+from lotflow.functions.times import short_text
+from lotflow.operators import gate
 from lotflow.operators.gate import gate_outcome_counts
+from lotflow.schemas import GATE_FEED
+from lotflow.sources.releases import folder_names, last_release, new_folder, publish
+from lotflow.sources.tables import write_table
 
 TRANSITIONS = (
     "event_id long, ts timestamp_ntz, plate string, kind string, vehicle_id long, outcome string, "
     "entry_ts timestamp_ntz, fee decimal(18,2)"
 )
-_STATE = (
-    "open_id long, open_entry timestamp_ntz, buf_id array<long>, buf_ts array<timestamp_ntz>, "
-    "buf_kind array<string>, buf_rate array<double>, buf_plate array<string>"
-)
-_CENT = Decimal("0.01")
-
-
-def _fee(entry: pd.Timestamp, exit_: pd.Timestamp, rate: float) -> Decimal:
-    micros = (exit_.value - entry.value) // 1000
-    hours = micros / 1e6 / 3600
-    return Decimal(hours * rate).quantize(_CENT, rounding=ROUND_HALF_EVEN)
-
-
-def _apply_rules(vehicle_id, batches: Iterator[pd.DataFrame], state: GroupState, default_rate: float):
-    """One vehicle's step: buffer new events, release those behind the watermark in order."""
-    if state.exists:
-        open_id, open_entry, ids, tss, kinds, rates, plates = state.get
-        buf = list(zip(ids, tss, kinds, rates, plates))
-    else:
-        open_id, open_entry, buf = None, None, []
-    if not state.hasTimedOut:
-        for pdf in batches:
-            buf.extend(zip(pdf["event_id"], pdf["ts"], pdf["kind"], pdf["rate"], pdf["plate"]))
-    watermark = pd.Timestamp(state.getCurrentWatermarkMs() * 1_000_000)
-    buf.sort(key=lambda e: (pd.Timestamp(e[1]), e[0]))
-    out = []
-    keep = []
-    for e in buf:
-        eid, ts, kind, rate, plate = e
-        ts = pd.Timestamp(ts)
-        if ts > watermark:
-            keep.append(e)
-            continue
-        entry_ts, fee = None, None
-        if kind == "ENTRY":
-            if open_id is None:
-                open_id, open_entry, outcome = int(eid), ts, "accepted"
-            else:
-                outcome = "already_parked"
-        elif open_id is None:
-            outcome = "not_parked"
-        else:
-            r = default_rate if rate is None or pd.isna(rate) else float(rate)
-            entry_ts, fee, outcome = pd.Timestamp(open_entry), _fee(pd.Timestamp(open_entry), ts, r), "accepted"
-            open_id, open_entry = None, None
-        out.append((int(eid), ts, plate, kind, int(vehicle_id[0]), outcome, entry_ts, fee))
-    if keep or open_id is not None:
-        state.update(
-            (
-                open_id,
-                open_entry,
-                [int(e[0]) for e in keep],
-                [pd.Timestamp(e[1]) for e in keep],
-                [e[2] for e in keep],
-                [None if e[3] is None or pd.isna(e[3]) else float(e[3]) for e in keep],
-                [e[4] for e in keep],
-            )
-        )
-        if keep:
-            first = min(pd.Timestamp(e[1]) for e in keep)
-            state.setTimeoutTimestamp(max(first.value // 1_000_000, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=["event_id", "ts", "plate", "kind", "vehicle_id", "outcome", "entry_ts", "fee"])
-
-
-def stream_stays(events: DataFrame, vehicles: DataFrame, delay: str = "6 days", default_rate: float = DEFAULT_HOURLY_RATE) -> DataFrame:
-    """Transitions of a streaming gate feed against a fixed registry snapshot.
-
-    ``delay`` bounds how late an event may arrive after the latest time seen;
-    copies of an event id within that delay count once.
-    """
-    marked = events.withColumn("_wts", F.timestamp_micros(epoch_micros(F.col("ts")))).withWatermark("_wts", delay)
-    unique = marked.dropDuplicatesWithinWatermark(["event_id"])
-    typed = unique.select(
-        "event_id", "ts", "_wts", upper_text(F.col("plate")).alias("plate"), "kind", "hourly_rate", F.col("plate").alias("_typed")
-    )
-    resolved = typed.join(vehicles.select("plate", "vehicle_id"), "plate", "left")
-    reject = (
-        F.when(is_empty(F.col("_typed")), F.lit("missing_plate"))
-        .when((F.col("kind") == F.lit("EXIT")) & is_bad_rate(F.col("hourly_rate")), F.lit("invalid_rate"))
-        .when(F.col("vehicle_id").isNull(), F.lit("unknown_plate"))
-    )
-    resolved = resolved.withColumn("_reject", reject)
-    rejected = resolved.filter(F.col("_reject").isNotNull()).select(
-        "event_id", "ts", "plate", "kind", "vehicle_id", F.col("_reject").alias("outcome"),
-        F.lit(None).cast("timestamp_ntz").alias("entry_ts"), F.lit(None).cast("decimal(18,2)").alias("fee"),
-    )
-    valid = resolved.filter(F.col("_reject").isNull()).select(
-        "event_id", "ts", "_wts", "plate", "kind", "vehicle_id", parse_rate(F.col("hourly_rate")).alias("rate")
-    )
+_OPEN = "stay_id long, vehicle_id long, entry_ts timestamp_ntz"
+#: Outcomes that depend on the event alone, not on what came before it.
+REFUSED = ("missing_plate", "invalid_rate", "unknown_plate")
 
-    def step(key, batches, state):
-        return _apply_rules(key, batches, state, default_rate)
 
-    applied = valid.groupBy("vehicle_id").applyInPandasWithState(
-        step, TRANSITIONS, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return applied.unionByName(rejected)
+def append_transitions(
+    spark: SparkSession, events: DataFrame, batch: int, vehicles: DataFrame, out: str, state: str, delay: str = "6 days", default_rate: float = DEFAULT_HOURLY_RATE
+) -> None:
+    """Appends to ``out`` the transitions that micro-batch number ``batch`` settles; what waits is kept below ``state``.
+
+    A micro-batch that comes again after a stop appends only what is missing.
+    """
+    number, release = last_release(spark, state)
+    if release.get("done") == batch:
+        return
+    folder, fresh, upto = new_folder(state), events.select(GATE_FEED.names), release.get("upto")
+    waiting = spark.read.schema(GATE_FEED).parquet(release["events"]).where(F.col("ts") > _clock(upto)) if upto else spark.createDataFrame([], GATE_FEED)
+    opened = spark.read.schema(_OPEN).parquet(release["open"]) if upto else spark.createDataFrame([], _OPEN)
+    in_time = fresh.where(F.col("ts") > _clock(upto)) if upto else fresh
+    write_table(gate.distinct_events(in_time.unionByName(waiting)), f"{folder}/events")
+    kept = spark.read.schema(GATE_FEED).parquet(f"{folder}/events")
+    reached = kept.agg((F.max("ts") - F.expr(f"interval {delay}")).alias("final")).first()["final"]
+    if reached is None:
+        return
+    final = max(filter(None, [upto, reached.isoformat(" ", "microseconds")]))
+
+    # An outcome depends on earlier events only, so those up to the final time stand whatever follows.
+    run = gate.apply_gate_log(kept, vehicles, opened, default_rate)
+    links = run.exit_links.select("event_id", "entry_ts", "fee")
+    told = run.events.join(links, "event_id", "left").select("event_id", "ts", "plate", "kind", "vehicle_id", "outcome", "entry_ts", "fee")
+    refused, settled = F.col("outcome").isin(*REFUSED), F.col("ts") <= _clock(final)
+    write_table(told.where(refused | settled), f"{folder}/told")
+    told = spark.read.schema(TRANSITIONS).parquet(f"{folder}/told")
+    latest = last_accepted(told.where(F.col("outcome") == F.lit("accepted")))
+    entered = latest.where(F.col("_last.kind") == F.lit(gate.ENTRY)).select(F.col("_last.event_id").alias("stay_id"), "vehicle_id", F.col("_last.ts").alias("entry_ts"))
+    write_table(opened.join(latest, "vehicle_id", "left_anti").select(entered.columns).unionByName(entered), f"{folder}/open")
+
+    new = told.where(~refused).unionByName(told.where(refused).join(waiting.select("event_id"), "event_id", "left_anti").select(told.columns))
+    if release.get("begun") == batch and folder_names(spark, out):
+        new = new.join(spark.read.schema(TRANSITIONS).parquet(out).select("event_id"), "event_id", "left_anti").select(told.columns)
+    number = publish(spark, state, release | {"begun": batch}, after=number)
+    write_table(new, out, "append")
+    publish(spark, state, {"done": batch, "events": f"{folder}/events", "open": f"{folder}/open", "upto": final}, after=number)
+
+
+def _clock(text: str) -> F.Column:
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def start_stays_stream(events: DataFrame, vehicles: DataFrame, out: str, checkpoint: str, delay: str = "6 days", trigger: dict | None = None):
     """Appends transitions to a Parquet table; restarts from ``checkpoint``. Returns the query.
 
-    ``trigger`` is passed to the writer, e.g. ``{"processingTime": "10 seconds"}``
+    ``vehicles`` is a fixed registry snapshot. ``delay`` bounds how late an event may
+    arrive after the latest time seen; copies of an event id within that delay count
+    once. ``trigger`` is passed to the writer, e.g. ``{"processingTime": "10 seconds"}``
     to keep running; by default the query ends when the input is read.
     """
-    return (
-        stream_stays(events, vehicles, delay)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(out)
-    )
+    spark = events.sparkSession
+
+    def append(batch: DataFrame, number: int) -> None:
+        append_transitions(spark, batch, number, vehicles, out, f"{checkpoint}/gate", delay)
+
+    return events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def daily_figures(accepted: DataFrame) -> DataFrame:
@@ -211,7 +154,7 @@ def start_outcome_counts_stream(transitions: DataFrame, out: str, checkpoint: st
 def last_accepted(accepted: DataFrame) -> DataFrame:
     """Each vehicle's latest accepted transition in (ts, event_id) order (a streaming aggregate)."""
     return accepted.groupBy("vehicle_id").agg(
-        F.max_by(F.struct("kind", "ts"), F.struct("ts", "event_id")).alias("_last")
+        F.max_by(F.struct("kind", "ts", "event_id"), F.struct("ts", "event_id")).alias("_last")
     )
 
 

@@ -8,7 +8,7 @@ from lotflow.operators import gate, metrics, reports
 from lotflow.schemas import GATE_FEED, STAYS, VEHICLES
 from lotflow.session import fresh_folder
 from lotflow.streaming import stay_stream
-from lotflow.streaming.gate_stream import start_stays_stream
+from lotflow.streaming.gate_stream import REFUSED, append_transitions, start_stays_stream
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
@@ -37,6 +37,30 @@ def test_late_exit_is_priced_alike_in_any_session_zone(spark, zone):
     assert found[2] == ("accepted", Decimal("10.00"))
 
 
+def test_transitions_equal_the_whole_log(spark):
+    # A made-up feed in which one vehicle has most events; they arrive up to 3 hours late, some of them twice.
+    pick, day = random.Random(5), dt.datetime(2025, 3, 1)
+    vehicles = spark.createDataFrame([(1, "AAA1A11", "HATCH", "PRETO", "ANA", "Carro"), (2, "BBB2B22", "SCOOTER", "AZUL", "BRUNO", "Moto")], VEHICLES)
+    events = [
+        (k, day + dt.timedelta(minutes=20 * k - pick.randint(0, 180)), pick.choice(["aaa1a11", "AAA1A11", "AAA1A11", "BBB2B22", "X", None]), pick.choice(["ENTRY", "EXIT"]), pick.choice([None, "7", "x"]))
+        for k in range(90)
+    ]
+    run = gate.apply_gate_log(spark.createDataFrame(events, GATE_FEED), vehicles)
+    whole = run.events.join(run.exit_links, "event_id", "left").select("event_id", "ts", "plate", "kind", "vehicle_id", "outcome", "entry_ts", "fee")
+    whole, work = sorted(map(tuple, whole.collect())), fresh_folder(spark, "transitions")
+    pieces = [events[:40] + events[:3], events[38:], [(999, day + dt.timedelta(days=90), None, "ENTRY", None)]]
+    for number, rows in enumerate(pieces):
+        feed = spark.createDataFrame(rows, GATE_FEED)
+        append_transitions(spark, feed, number, vehicles, f"{work}/out", f"{work}/state", "4 hours")
+        # The same micro-batch again, as after a stop before its checkpoint.
+        append_transitions(spark, feed, number, vehicles, f"{work}/out", f"{work}/state", "4 hours")
+        found = sorted(map(tuple, spark.read.parquet(f"{work}/out").where("event_id != 999").collect()))
+        assert set(found) <= set(whole) and len(found) == len(set(found))
+        # Refused events are told as soon as they arrive.
+        assert {r[0] for r in whole if r[5] in REFUSED and r[0] < (40, 90, 90)[number]} <= {r[0] for r in found}
+    assert found == whole
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
 def test_stays_table_equals_the_whole_log_after_every_batch(spark, zone):
     # A made-up feed of two vehicles whose events arrive up to 3 hours late, some of them twice.
