@@ -164,6 +164,38 @@ def apply_gate_log(
     before the log; ``None`` means every vehicle starts outside. Plates are
     upper-cased, never trimmed, and matched exactly against the registry.
     """
+    resolved = _resolved(feed, vehicles, slice_rows)
+    rejected = resolved.filter(F.col("_reject").isNotNull()).select(
+        "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", F.col("_reject").alias("outcome")
+    )
+    valid = resolved.filter(F.col("_reject").isNull()).drop("_reject")
+
+    priors = _priors()
+    if open_stays is not None:
+        open_counts = open_stays.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_k"))
+        scanned = scan.running(valid, ["vehicle_id"], EVENT_ORDER, priors, key_table=open_counts)
+        k = F.coalesce(F.col("_k"), F.lit(0))
+    else:
+        scanned = scan.running(valid, ["vehicle_id"], EVENT_ORDER, priors)
+        k = F.lit(0)
+
+    draining = F.col("segment") < k
+    accepted = F.when(draining, F.col("kind") == F.lit(EXIT)).otherwise(
+        F.col("kind") != F.coalesce(F.col("_prev_kind"), F.lit(EXIT))
+    )
+    outcome = (
+        F.when(accepted, F.lit("accepted")).when(F.col("kind") == F.lit(ENTRY), F.lit("already_parked")).otherwise(F.lit("not_parked"))
+    )
+    classified = scanned.select(
+        "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", outcome.alias("outcome"), "segment", draining.alias("_draining")
+    )
+    all_events = classified.select(*rejected.columns).unionByName(rejected)
+
+    return GateRun(all_events, *paired_stays(classified, open_stays, default_rate), classified)
+
+
+def _resolved(feed: DataFrame, vehicles: DataFrame, slice_rows: int) -> DataFrame:
+    """Distinct events with their vehicle, their slice, and why they are refused whatever came before (``_reject``)."""
     events = distinct_events(feed).select(
         "event_id", "ts", upper_text(F.col("plate")).alias("plate"), "kind", "hourly_rate", F.col("plate").alias("_typed")
     )
@@ -180,7 +212,7 @@ def apply_gate_log(
         (F.col("kind") == F.lit(EXIT)) & is_bad_rate(F.col("hourly_rate")), F.lit("invalid_rate")
     ).when(F.col("vehicle_id").isNull(), F.lit("unknown_plate"))
     # Stored once: the rejected events, the running values and their slice summaries all read it.
-    resolved = materialized(
+    return materialized(
         resolved.select(
             "event_id",
             "ts",
@@ -194,34 +226,61 @@ def apply_gate_log(
         "resolved_events",
     )
 
-    rejected = resolved.filter(F.col("_reject").isNotNull()).select(
-        "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", F.col("_reject").alias("outcome")
-    )
-    valid = resolved.filter(F.col("_reject").isNull()).drop("_reject")
 
+def _priors() -> list[scan.Prior]:
+    """What the rules need of a vehicle's earlier valid events: the number of exits and the last kind."""
     is_exit = F.when(F.col("kind") == F.lit(EXIT), F.lit(1)).otherwise(F.lit(0))
-    priors = [scan.Prior("segment", "sum", is_exit), scan.Prior("_prev_kind", "last", F.col("kind"))]
-    if open_stays is not None:
-        open_counts = open_stays.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("_k"))
-        scanned = scan.running(valid, ["vehicle_id"], EVENT_ORDER, priors, key_table=open_counts)
-        k = F.coalesce(F.col("_k"), F.lit(0))
-    else:
-        scanned = scan.running(valid, ["vehicle_id"], EVENT_ORDER, priors)
-        k = F.lit(0)
+    return [scan.Prior("segment", "sum", is_exit), scan.Prior("_prev_kind", "last", F.col("kind"))]
 
-    draining = F.col("segment") < k
-    accepted = F.when(draining, F.col("kind") == F.lit(EXIT)).otherwise(
-        F.col("kind") != F.coalesce(F.col("_prev_kind"), F.lit(EXIT))
+
+#: Columns of :func:`day_turns` beside the day.
+TURNS = "vehicle_id long, segment long, stay_id long, entry_ts timestamp_ntz, exit_ts timestamp_ntz, rate double"
+
+
+def day_turns(
+    feed: DataFrame, vehicles: DataFrame, default_rate: float = DEFAULT_HOURLY_RATE, slice_rows: int = scan.DEFAULT_SLICE_ROWS
+) -> DataFrame:
+    """What each calendar day's events can do to the stays, whatever is open when the day begins.
+
+    A vehicle's valid events of a day fall into segments, each ended by an exit. One
+    row per ``day``, vehicle and segment has its first entry (``stay_id, entry_ts``)
+    and its exit (``exit_ts, rate``), NULL if there is none. All days are worked out
+    at once; :func:`apply_turns` then takes them one by one.
+    """
+    valid = _resolved(feed, vehicles, slice_rows).filter(F.col("_reject").isNull()).withColumn("day", F.to_date("ts"))
+    followed = scan.running(valid.drop("_reject"), ["vehicle_id", "day"], EVENT_ORDER, _priors())
+    enters, leaves = F.col("kind") == F.lit(ENTRY), F.col("kind") == F.lit(EXIT)
+    first = followed.filter(leaves | (enters & (F.coalesce("_prev_kind", F.lit(EXIT)) != F.lit(ENTRY))))
+    rate = F.coalesce(parse_rate(F.col("hourly_rate")), F.lit(default_rate))
+    # At most one entry and one exit are left of each segment, so any of them is the one.
+    return first.groupBy("day", "vehicle_id", F.col("segment").cast("long").alias("segment")).agg(
+        F.max(F.when(enters, F.col("event_id"))).alias("stay_id"),
+        F.max(F.when(enters, F.col("ts"))).alias("entry_ts"),
+        F.max(F.when(leaves, F.col("ts"))).alias("exit_ts"),
+        F.max(F.when(leaves, rate)).alias("rate"),
     )
-    outcome = (
-        F.when(accepted, F.lit("accepted")).when(F.col("kind") == F.lit(ENTRY), F.lit("already_parked")).otherwise(F.lit("not_parked"))
+
+
+def apply_turns(turns: DataFrame, open_stays: DataFrame) -> DataFrame:
+    """Applies one day of :func:`day_turns` to the open stays: these and the day's new stays, as they stand after the day.
+
+    A vehicle's n-th exit closes its n-th lowest open stay, and entries before it are
+    refused. A segment past the last open stay is a stay of its own if it has an
+    entry. ``new`` marks stays of the day; ``fee_before`` is what an open stay had as fee.
+    """
+    rank = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("stay_id"))
+    waiting = open_stays.select(
+        "vehicle_id",
+        (rank - F.lit(1)).cast("long").alias("segment"),
+        F.col("stay_id").alias("_open"),
+        F.col("entry_ts").alias("_since"),
+        F.col("fee").alias("fee_before"),
     )
-    classified = scanned.select(
-        "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", outcome.alias("outcome"), "segment", draining.alias("_draining")
+    both = waiting.join(turns, ["vehicle_id", "segment"], "full").withColumns(
+        {"new": F.col("_open").isNull(), "stay_id": F.coalesce("_open", "stay_id"), "entry_ts": F.coalesce("_since", "entry_ts")}
     )
-    all_events = classified.select(*rejected.columns).unionByName(rejected)
-
-    return GateRun(all_events, *paired_stays(classified, open_stays, default_rate), classified)
+    fee = F.when(F.col("exit_ts").isNotNull(), price(F.col("entry_ts"), F.col("exit_ts"), F.col("rate"))).otherwise(F.col("fee_before"))
+    return both.filter(F.col("stay_id").isNotNull()).select("stay_id", "vehicle_id", "entry_ts", "exit_ts", fee.alias("fee"), "new", "fee_before")
 
 
 def paired_stays(classified: DataFrame, open_stays: DataFrame | None, default_rate: float) -> tuple[DataFrame, DataFrame, DataFrame]:

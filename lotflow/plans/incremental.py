@@ -1,7 +1,8 @@
 """The gate log applied one calendar day at a time, resumable after a stop.
 
-A vehicle's state at a day boundary is its set of open stays, so each day's batch
-reads only that day's events and the stays left open by the batch before. It
+A vehicle's state at a day boundary is its set of open stays. What depends on a day's
+events alone is worked out for all days at once (:func:`lotflow.operators.gate.day_turns`),
+so each day's batch only joins that with the stays left open by the batch before. It
 writes what it touched of the stays table and publishes the result as a release
 (see :mod:`lotflow.sources.stay_table`), which also names every finished day with a
 digest of all events up to its end. A rerun goes on from the last day whose digest
@@ -19,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators import gate
-from lotflow.schemas import GATE_FEED
-from lotflow.sources.releases import last_release, new_folder, publish, read_release
-from lotflow.sources.stay_table import StayTable, apply_changes, store_stays, with_totals
+from lotflow.sources.releases import folder_names, last_release, new_folder, publish, read_release
+from lotflow.sources.stay_table import StayTable, apply_day, store_stays, with_totals
 
 
 def feed_digests(feed: DataFrame) -> list[tuple[_dt.date, str]]:
@@ -55,14 +55,13 @@ def run_gate_batches(spark: SparkSession, feed: DataFrame, vehicles: DataFrame,
         return table
 
     done = {day.isoformat(): done[day.isoformat()] for day, _ in digests[:finished]}
-    # Each batch then reads its own day's events only.
-    by_day = f"{new_folder(run_dir)}/feed"
-    left = feed.withColumn("day", F.to_date("ts")).where(F.col("day") >= F.lit(digests[finished][0]))
-    left.repartitionByRange("day", "event_id").write.partitionBy("day").parquet(by_day)
+    by_day = f"{new_folder(run_dir)}/turns"
+    left = feed.where(F.to_date("ts") >= F.lit(digests[finished][0]))
+    gate.day_turns(left, vehicles).hint("rebalance", "day").write.partitionBy("day").parquet(by_day)
+    busy = set(folder_names(spark, by_day))
     for day, digest in digests[finished:]:
-        events = spark.read.schema(GATE_FEED).parquet(f"{by_day}/day={day.isoformat()}")
-        run = gate.apply_gate_log(events, vehicles, table.read_open(spark))
-        table = apply_changes(spark, table, run.new_stays, run.closed_open_stays, new_folder(run_dir), vehicles)
+        if (name := f"day={day.isoformat()}") in busy:
+            table = apply_day(spark, table, spark.read.schema(gate.TURNS).parquet(f"{by_day}/{name}"), new_folder(run_dir))
         done = done | {day.isoformat(): [digest, number + 1]}
         number = publish(spark, run_dir, {"stays": table.content(), "done": done, "start": release["start"]}, after=number)
     return table

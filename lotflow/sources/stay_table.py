@@ -1,12 +1,13 @@
 """The stored stays table, changed by writing only what a batch touched.
 
 Stays lie in folders by entry date. A version of the table lists these folders for
-every date: new stays add a folder to their date, closed stays put a rewritten one
-in place of their date's folders, and all other dates keep theirs. No file is ever
+every date, and a batch changes only the dates that it touches. No file is ever
 replaced, so earlier versions stay readable, and a job can go back to one.
 
 Beside the stays, a version may have the open stays, which are all that the gate
-rules need of the past, and totals per day, brought up to date from the changes.
+rules need of the past, and totals per day, brought up to date from the changes. The
+open stays then count as stored there, and the folders by date only for closed ones.
+So a stay that closes is added to its date, and nothing has to be rewritten for it.
 """
 
 from __future__ import annotations
@@ -16,14 +17,19 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lotflow.operators import metrics
+from lotflow.operators import gate, metrics
+from lotflow.functions.times import within_days
 from lotflow.schemas import STAY_COLUMNS, STAYS
 from lotflow.sources.releases import folder_names
 from lotflow.sources.tables import write_stays, write_table
 
 #: Folders of one date up to which new stays add another; then the date is rewritten as one.
 MOST_FOLDERS = 16
+#: Spark's name for the folder of rows without a date.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_CHANGED = T.StructType([*STAYS, T.StructField("new", T.BooleanType()), T.StructField("fee_before", T.DecimalType(18, 2))])
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,11 @@ class StayTable:
     def read(self, spark: SparkSession, entered: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
         """The stays; ``entered`` limits the entry dates whose folders are read, both included."""
         first, last = (d.isoformat() for d in entered) if entered else ("", "~")
-        return _read(spark, [folder for day, folders in self.days.items() if first <= day <= last for folder in folders])
+        stays = _read(spark, [folder for day, folders in self.days.items() if first <= day <= last for folder in folders])
+        if not self.open:
+            return stays
+        opened = self.read_open(spark)
+        return stays.where("exit_ts is not null").unionByName(opened.where(within_days(F.col("entry_ts"), *entered)) if entered else opened)
 
     def read_open(self, spark: SparkSession) -> DataFrame:
         """The stays without an exit."""
@@ -54,6 +64,10 @@ def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
 
 def _written(spark: SparkSession, stays: DataFrame, folder: str) -> dict[str, str]:
     write_stays(stays, folder)
+    return _dated(spark, folder)
+
+
+def _dated(spark: SparkSession, folder: str) -> dict[str, str]:
     mark = "entry_date="
     return {name.removeprefix(mark): f"{folder}/{name}" for name in folder_names(spark, folder) if name.startswith(mark)}
 
@@ -101,3 +115,33 @@ def apply_changes(spark: SparkSession, table: StayTable, new_stays: DataFrame, c
         totals = f"{folder}/totals"
         write_table(metrics.added_totals(both), totals)
     return StayTable(days, f"{folder}/open", totals)
+
+
+def apply_day(spark: SparkSession, table: StayTable, turns: DataFrame, folder: str) -> StayTable:
+    """The table after one more day of :func:`lotflow.operators.gate.day_turns`; it must have its open stays and totals stored.
+
+    One write gives the stays that closed, by entry date, and the stays now open.
+    """
+    after = gate.apply_turns(turns, table.read_open(spark))
+    # Open stays have no date here, so they come to lie in one folder.
+    dated = after.withColumn("entry_date", F.when(F.col("exit_ts").isNotNull(), F.to_date("entry_ts")))
+    dated.hint("rebalance", "entry_date").write.partitionBy("entry_date").parquet(f"{folder}/stays")
+    written = _dated(spark, f"{folder}/stays")
+    opened = written.pop(UNDATED, None)
+    if not opened:
+        write_table(spark.createDataFrame([], STAYS), opened := f"{folder}/open")
+    days = dict(table.days)
+    for day, path in written.items():
+        days[day] = [*days.get(day, []), path]
+    crowded = [day for day in written if len(days[day]) > MOST_FOLDERS]
+    if crowded:
+        closed = _read(spark, [path for day in crowded for path in days[day]]).where("exit_ts is not null")
+        days |= {day: [path] for day, path in _written(spark, closed, f"{folder}/merged").items()}
+
+    # Only registered vehicles pass the gate, so no orphan changes. A stay that was open before is taken back as it was.
+    rows = spark.read.schema(_CHANGED).parquet(f"{folder}/stays").where("new or exit_ts is not null")
+    before = rows.where("not new").withColumns({"exit_ts": F.lit(None).cast("timestamp_ntz"), "fee": F.col("fee_before"), "sign": F.lit(-1)})
+    parts = metrics.day_parts(rows.withColumn("sign", F.lit(1)).unionByName(before), F.lit(True))
+    totals = f"{folder}/totals"
+    write_table(metrics.added_totals(spark.read.schema(metrics.DAY_TOTALS).parquet(table.totals).unionByName(parts)), totals)
+    return StayTable(days, opened, totals)

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,8 @@ from lotflow.plans import jobs
 from lotflow.plans.incremental import run_gate_batches
 from lotflow.schemas import GATE_FEED, STAYS, VEHICLES
 from lotflow.session import fresh_folder
-from lotflow.sources.releases import last_release
+from lotflow.sources.releases import last_release, read_release
+from lotflow.sources.stay_table import StayTable
 
 
 def ts(s):
@@ -62,6 +64,28 @@ def test_day_batches_equal_whole_log_and_resume(spark):
     assert figures == plain_figures(resumed.read(spark), vehicles)
 
 
+def test_day_batches_rewrite_no_stored_date(spark):
+    # A made-up history with several stays open per vehicle, and four days of random gate events.
+    pick, day = random.Random(3), dt.datetime(2024, 2, 1)
+    vehicles = spark.createDataFrame([(1, "AAA1A11", "HATCH", "PRETO", "ANA", "Carro"), (2, "BBB2B22", "SCOOTER", "AZUL", "BRUNO", "Moto")], VEHICLES)
+    history = spark.createDataFrame([(900 + k, 1 + k % 3, day - dt.timedelta(days=9 - k), None, None) for k in range(9)], STAYS)
+    feed = spark.createDataFrame(
+        [(k, day + dt.timedelta(hours=k), pick.choice(["aaa1a11", "BBB2B22", "X"]), pick.choice(["ENTRY", "EXIT"]), pick.choice([None, "7", "x"])) for k in range(96)],
+        GATE_FEED,
+    )
+    run_dir = fresh_folder(spark, "kept-dates")
+    after = run_gate_batches(spark, feed, vehicles, history, run_dir)
+    whole = gate.process_gate_log(feed, vehicles, history)[0]
+    assert sorted(map(tuple, after.read(spark).collect())) == sorted(map(tuple, whole.collect()))
+    # Stays of these dates were closed, and lie beside what was stored.
+    first = StayTable(**read_release(spark, run_dir, 1)["stays"])
+    assert all(after.days[date][: len(folders)] == folders for date, folders in first.days.items())
+    assert sum(after.days[date] != folders for date, folders in first.days.items()) == 6
+    # Events of a vehicle that are cut into slices say the same of each day.
+    turns = [sorted(map(str, gate.day_turns(feed, vehicles, slice_rows=n).collect())) for n in (5, 1000)]
+    assert turns[0] == turns[1]
+
+
 def plain_figures(stays, vehicles):
     """Every calendar day's figures worked out from all stays."""
     rows, known = stays.collect(), {r["vehicle_id"] for r in vehicles.collect()}
