@@ -164,7 +164,13 @@ def apply_gate_log(
     before the log; ``None`` means every vehicle starts outside. Plates are
     upper-cased, never trimmed, and matched exactly against the registry.
     """
-    resolved = _resolved(feed, vehicles, slice_rows)
+    classified, rejected = _classified(_resolved(feed, vehicles, slice_rows), open_stays)
+    all_events = classified.select(*rejected.columns).unionByName(rejected)
+    return GateRun(all_events, *paired_stays(classified, open_stays, default_rate), classified)
+
+
+def _classified(resolved: DataFrame, open_stays: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The valid events as the rules take them, with ``segment`` and ``_draining``, and the events refused whatever came before."""
     rejected = resolved.filter(F.col("_reject").isNotNull()).select(
         "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", F.col("_reject").alias("outcome")
     )
@@ -189,14 +195,52 @@ def apply_gate_log(
     classified = scanned.select(
         "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", outcome.alias("outcome"), "segment", draining.alias("_draining")
     )
-    all_events = classified.select(*rejected.columns).unionByName(rejected)
+    return classified, rejected
 
-    return GateRun(all_events, *paired_stays(classified, open_stays, default_rate), classified)
 
+def told_events(
+    events: DataFrame,
+    vehicles: DataFrame,
+    open_stays: DataFrame,
+    default_rate: float = DEFAULT_HOURLY_RATE,
+    slice_rows: int = scan.DEFAULT_SLICE_ROWS,
+) -> DataFrame:
+    """The events of :func:`apply_gate_log`, an accepted exit with the ``entry_ts`` and ``fee`` of the stay that it closed.
+
+    ``events`` has one row per ``event_id``.
+    """
+    classified, rejected = _classified(_resolved(events, vehicles, slice_rows, distinct=True), open_stays)
+    classified = materialized(classified, "classified_events")
+    return with_fees(classified, open_stays, default_rate).drop("segment", "_draining").unionByName(rejected, allowMissingColumns=True)
+
+
+def with_fees(classified: DataFrame, open_stays: DataFrame, default_rate: float = DEFAULT_HOURLY_RATE) -> DataFrame:
+    """Adds to accepted exits the ``entry_ts`` and ``fee`` of the stay that each closed; NULL for other rows.
+
+    ``classified`` is as in :func:`paired_stays`. It is read twice, so it should be stored.
+    """
+    accepted = F.col("outcome") == F.lit("accepted")
+    moves = accepted & F.col("kind").isin(ENTRY, EXIT)
+    # A segment has one accepted entry and one accepted exit at most, so no group is large.
+    entered = F.max(F.when(F.col("kind") == F.lit(ENTRY), F.col("ts"))).over(Window.partitionBy("vehicle_id", "segment"))
+    rank = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("stay_id"))
+    waiting = open_stays.select("vehicle_id", (rank - F.lit(1)).cast("long").alias("segment"), F.col("entry_ts").alias("_since"))
+    moved = classified.filter(moves).withColumn("segment", F.col("segment").cast("long")).join(waiting, ["vehicle_id", "segment"], "left")
+    leaves = F.col("kind") == F.lit(EXIT)
+    moved = moved.withColumn("entry_ts", F.when(F.col("_draining"), F.col("_since")).otherwise(entered))
+    rate = F.coalesce(parse_rate(F.col("hourly_rate")), F.lit(default_rate))
+    moved = moved.withColumns(
+        {"fee": F.when(leaves, price(F.col("entry_ts"), F.col("ts"), rate)), "entry_ts": F.when(leaves, F.col("entry_ts"))}
+    )
+    return moved.drop("_since").unionByName(classified.filter(~moves), allowMissingColumns=True)
 
-def _resolved(feed: DataFrame, vehicles: DataFrame, slice_rows: int) -> DataFrame:
-    """Distinct events with their vehicle, their slice, and why they are refused whatever came before (``_reject``)."""
-    events = distinct_events(feed).select(
+
+def _resolved(feed: DataFrame, vehicles: DataFrame, slice_rows: int, distinct: bool = False) -> DataFrame:
+    """Distinct events with their vehicle, their slice, and why they are refused whatever came before (``_reject``).
+
+    ``distinct`` tells that the feed has no copies.
+    """
+    events = (feed if distinct else distinct_events(feed)).select(
         "event_id", "ts", upper_text(F.col("plate")).alias("plate"), "kind", "hourly_rate", F.col("plate").alias("_typed")
     )
     # Heavy plates, measured on a narrow scan of the feed, get time slices.

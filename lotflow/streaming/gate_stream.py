@@ -58,9 +58,8 @@ def append_transitions(
     final = max(filter(None, [upto, reached.isoformat(" ", "microseconds")]))
 
     # An outcome depends on earlier events only, so those up to the final time stand whatever follows.
-    run = gate.apply_gate_log(kept, vehicles, opened, default_rate)
-    links = run.exit_links.select("event_id", "entry_ts", "fee")
-    told = run.events.join(links, "event_id", "left").select("event_id", "ts", "plate", "kind", "vehicle_id", "outcome", "entry_ts", "fee")
+    told = gate.told_events(kept, vehicles, opened, default_rate)
+    told = told.select("event_id", "ts", "plate", "kind", "vehicle_id", "outcome", "entry_ts", "fee")
     refused, settled = F.col("outcome").isin(*REFUSED), F.col("ts") <= _clock(final)
     write_table(told.where(refused | settled), f"{folder}/told")
     told = spark.read.schema(TRANSITIONS).parquet(f"{folder}/told")

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -87,6 +88,24 @@ def test_open_stays_drain_in_stay_id_order(spark, small):
         assert {r.stay_id for r in run.new_stays.collect()} == {6}
 
 
+@pytest.mark.parametrize("slice_rows", [1_000_000, 4])
+def test_told_exits_name_the_stay_they_close(spark, slice_rows):
+    # Made-up events of two vehicles, one of which has three stays open at the start.
+    pick, day = random.Random(8), dt.datetime(2024, 2, 1)
+    vehicles = spark.createDataFrame([(1, "AAA1A11", "HATCH", "PRETO", "ANA", "Carro"), (2, "BBB2B22", "SCOOTER", "AZUL", "BRUNO", "Moto")], VEHICLES)
+    opened = gate.open_part(spark.createDataFrame([(900 - k, 1, day - dt.timedelta(hours=9 * k), None, None) for k in range(3)], STAYS))
+    feed = spark.createDataFrame(
+        [(k, day + dt.timedelta(hours=k), pick.choice(["AAA1A11", "bbb2b22", "X", None]), pick.choice(["ENTRY", "EXIT"]), pick.choice([None, "7", "x"])) for k in range(90)],
+        GATE_FEED,
+    )
+    run = gate.apply_gate_log(feed, vehicles, opened, slice_rows=slice_rows)
+    columns = ["event_id", "ts", "plate", "kind", "vehicle_id", "outcome", "entry_ts", "fee"]
+    wanted = run.events.join(run.exit_links, "event_id", "left").select(columns)
+    told = gate.told_events(feed, vehicles, opened, slice_rows=slice_rows).select(columns)
+    assert sorted(map(tuple, told.collect())) == sorted(map(tuple, wanted.collect()))
+    assert told.where("fee is not null").count() == run.exit_links.count() > 3
+
+
 def _compare_with_model(spark, root, slice_rows):
     lot = Lot(spark, root)
     vehicles, history, feed = lot.vehicles(), lot.stays(), lot.feed()
