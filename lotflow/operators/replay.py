@@ -145,11 +145,10 @@ def replay_lot_log(
     )
 
     gate_rows = rows.filter(step == F.lit(1)).withColumnsRenamed({"ref_id": "event_id", "action": "kind"})
-    new_stays, closed, links = gate.paired_stays(gate_rows, opened, default_rate)
-    fees = links.select(F.lit(gate.EXIT).alias("action"), F.col("event_id").alias("ref_id"), "fee")
+    new_stays, closed, _ = gate.paired_stays(gate_rows, opened, default_rate)
+    priced = gate.with_fees(rows.withColumnRenamed("action", "kind"), opened, default_rate).withColumnRenamed("kind", "action")
     refused = log.filter(F.col("reject").isNotNull()).select("action", "ref_id", F.col("reject").alias("outcome"))
-    outcomes = rows.select("action", "ref_id", "outcome", "vehicle_type").unionByName(refused, allowMissingColumns=True)
-    outcomes = outcomes.join(fees, ["action", "ref_id"], "left").select("action", "ref_id", "outcome", "vehicle_type", "fee")
+    outcomes = priced.select("action", "ref_id", "outcome", "vehicle_type", "fee").unionByName(refused, allowMissingColumns=True)
     top = new_ids.agg(F.max("_new")).first()[0]
     return LotReplay(outcomes, _registry_after(vehicles, rows.filter(accepted), registrations, edits), gate.merged_stays(stays, new_stays, closed), mark if top is None else top)
 

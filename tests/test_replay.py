@@ -61,3 +61,14 @@ def test_random_log_of_few_plates(spark, slice_rows):
 def test_stored_log(spark, data_dir, folder):
     lot = jobs.Lot(spark, f"{data_dir}/{folder}")
     compare(lot.vehicles(), lot.stay_dump(), lot.registrations(), lot.edits(), lot.deletions(), lot.request_times(), lot.feed(), 1_000_000)
+
+
+def test_fees_are_found_without_joining_the_whole_log(spark, data_dir, capsys):
+    lot = jobs.Lot(spark, f"{data_dir}/sf0.001")
+    run = replay_lot_log(
+        lot.vehicles(), lot.stay_dump(), lot.stays(), lot.registrations(), lot.edits(), lot.deletions(), lot.request_times(), lot.feed()
+    )
+    capsys.readouterr()
+    run.rows.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("ref_id" in line for line in joins)
