@@ -186,18 +186,20 @@ def _classified(resolved: DataFrame, open_stays: DataFrame | None) -> tuple[Data
         k = F.lit(0)
 
     draining = F.col("segment") < k
-    accepted = F.when(draining, F.col("kind") == F.lit(EXIT)).otherwise(
-        F.col("kind") != F.coalesce(F.col("_prev_kind"), F.lit(EXIT))
-    )
-    outcome = (
-        F.when(accepted, F.lit("accepted")).when(F.col("kind") == F.lit(ENTRY), F.lit("already_parked")).otherwise(F.lit("not_parked"))
-    )
     classified = scanned.select(
-        "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", outcome.alias("outcome"), "segment", draining.alias("_draining")
+        "event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", _outcome(draining).alias("outcome"), "segment", draining.alias("_draining")
     )
     return classified, rejected
 
 
+def _outcome(draining: F.Column) -> F.Column:
+    """A valid event's outcome, from the vehicle's previous valid event and whether stays open at the start are left."""
+    accepted = F.when(draining, F.col("kind") == F.lit(EXIT)).otherwise(
+        F.col("kind") != F.coalesce(F.col("_prev_kind"), F.lit(EXIT))
+    )
+    return F.when(accepted, F.lit("accepted")).when(F.col("kind") == F.lit(ENTRY), F.lit("already_parked")).otherwise(F.lit("not_parked"))
+
+
 def told_events(
     events: DataFrame,
     vehicles: DataFrame,
@@ -207,11 +209,57 @@ def told_events(
 ) -> DataFrame:
     """The events of :func:`apply_gate_log`, an accepted exit with the ``entry_ts`` and ``fee`` of the stay that it closed.
 
-    ``events`` has one row per ``event_id``.
+    All events of a plate meet in one group, which settles them in one pass. Plates
+    with more than ``slice_rows`` events are spread over several tasks instead.
+    Copies of an event count once.
     """
-    classified, rejected = _classified(_resolved(events, vehicles, slice_rows, distinct=True), open_stays)
+    plate = upper_text(F.col("plate"))
+    busy = scan.heavy_keys(events.select(plate.alias("plate")).filter(F.col("plate").isNotNull()), ["plate"], slice_rows)
+    if busy is None:
+        return _told_by_plate(events, vehicles, open_stays, default_rate)
+    # At most rows / slice_rows plates are busy.
+    busy = F.broadcast(busy.select(F.col("plate").alias("_busy")))
+    told = _told_by_plate(events.join(busy, plate == F.col("_busy"), "left_anti"), vehicles, open_stays, default_rate)
+    spread = distinct_events(events.join(busy, plate == F.col("_busy"), "left_semi"))
+    classified, rejected = _classified(_resolved(spread, vehicles, slice_rows, distinct=True), open_stays)
     classified = materialized(classified, "classified_events")
-    return with_fees(classified, open_stays, default_rate).drop("segment", "_draining").unionByName(rejected, allowMissingColumns=True)
+    rest = with_fees(classified, open_stays, default_rate).drop("segment", "_draining").unionByName(rejected, allowMissingColumns=True)
+    return told.unionByName(rest)
+
+
+def _told_by_plate(events: DataFrame, vehicles: DataFrame, open_stays: DataFrame, default_rate: float) -> DataFrame:
+    """:func:`told_events` for plates with a moderate number of events: these are shuffled once."""
+    waiting = open_stays.groupBy("vehicle_id").agg(F.sort_array(F.collect_list(F.struct("stay_id", "entry_ts"))).alias("_open"))
+    known = vehicles.select("plate", "vehicle_id").join(waiting, "vehicle_id", "left").withColumnRenamed("plate", "_key")
+    # Events without a plate concern no vehicle, so their ids spread them.
+    typed = events.select("event_id", "ts", upper_text(F.col("plate")).alias("plate"), "kind", "hourly_rate", _precheck().alias("_reject"))
+    typed = typed.withColumn("_key", F.coalesce("plate", F.col("event_id").cast("string")))
+    rows = typed.join(known.hint("merge"), "_key", "left").withColumn("vehicle_id", F.when(F.col("plate").isNotNull(), F.col("vehicle_id")))
+
+    order = Window.partitionBy("_key", "vehicle_id").orderBy(*EVENT_ORDER)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_reject", F.coalesce("_reject", F.when(F.col("vehicle_id").isNull(), F.lit("unknown_plate"))))
+    valid, enters, leaves = F.col("_reject").isNull(), F.col("kind") == F.lit(ENTRY), F.col("kind") == F.lit(EXIT)
+    # Copies of an event have its time too, so they follow each other, and leave the previous kind as it is.
+    rows = rows.withColumns(
+        {"_last_id": F.lag("event_id").over(order), "_prev_kind": F.last(F.when(valid, F.col("kind")), ignorenulls=True).over(before)}
+    ).filter(~F.col("event_id").eqNullSafe(F.col("_last_id")))
+    # An exit that closes no stay open at the start ends the run of entries before it, and so the stay of the first of them.
+    begins = valid & enters & (F.coalesce("_prev_kind", F.lit(EXIT)) != F.lit(ENTRY))
+    rows = rows.withColumns(
+        {
+            "_exits": F.count(F.when(valid & leaves, F.lit(1))).over(before).cast("int"),
+            "_entered": F.last(F.when(begins, F.col("ts")), ignorenulls=True).over(before),
+        }
+    )
+    rows = rows.withColumn("_draining", F.col("_exits") < F.coalesce(F.size("_open"), F.lit(0)))
+    rows = rows.withColumn("outcome", F.coalesce("_reject", _outcome(F.col("_draining"))))
+    accepted = F.col("outcome") == F.lit("accepted")
+    since = F.when(F.col("_draining"), F.get("_open", F.col("_exits"))["entry_ts"]).otherwise(F.col("_entered"))
+    rows = rows.withColumn("entry_ts", F.when(accepted & leaves, since))
+    rate = F.coalesce(parse_rate(F.col("hourly_rate")), F.lit(default_rate))
+    fee = F.when(F.col("entry_ts").isNotNull(), price(F.col("entry_ts"), F.col("ts"), rate))
+    return rows.select("event_id", "ts", "plate", "kind", "hourly_rate", "vehicle_id", "outcome", "entry_ts", fee.alias("fee"))
 
 
 def with_fees(classified: DataFrame, open_stays: DataFrame, default_rate: float = DEFAULT_HOURLY_RATE) -> DataFrame:

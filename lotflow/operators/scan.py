@@ -55,16 +55,23 @@ class Prior:
     value: Column
 
 
+def heavy_keys(df: DataFrame, keys: list[str], slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame | None:
+    """Keys with more than ``slice_rows`` rows and their number of rows ``_n``; None if there are no such keys."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if (sizes.agg(F.max("_n")).first()[0] or 0) <= slice_rows:
+        return None
+    return materialized(sizes.filter(F.col("_n") > F.lit(slice_rows)), "heavy_keys")
+
+
 def slice_bounds(df: DataFrame, keys: list[str], position: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Keys with more than ``slice_rows`` rows, with the ascending positions at which their slices begin.
 
     At most ``rows / slice_rows`` keys qualify, so the result stays small. Only
     their rows are sketched for quantiles, and only if there are such keys.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    if (sizes.agg(F.max("_n")).first()[0] or 0) <= slice_rows:
-        return df.sparkSession.createDataFrame([], T.StructType([*sizes.drop("_n").schema, T.StructField(BOUNDS, T.ArrayType(T.LongType()))]))
-    heavy = materialized(sizes.filter(F.col("_n") > F.lit(slice_rows)), "heavy_keys")
+    heavy = heavy_keys(df, keys, slice_rows)
+    if heavy is None:
+        return df.sparkSession.createDataFrame([], T.StructType([*df.select(*keys).schema, T.StructField(BOUNDS, T.ArrayType(T.LongType()))]))
     steps = [k / MAX_SLICES for k in range(1, MAX_SLICES)]
     cuts = df.join(heavy, keys).groupBy(*keys).agg(
         F.first("_n").alias("_n"), F.percentile_approx(F.col(position).cast("long"), steps, 40 * MAX_SLICES).alias("_cuts")

@@ -31,6 +31,8 @@ TRANSITIONS = (
     "event_id long, ts timestamp_ntz, plate string, kind string, vehicle_id long, outcome string, "
     "entry_ts timestamp_ntz, fee decimal(18,2)"
 )
+#: Events as kept between micro-batches: transitions with the rate typed at the exit.
+_EVENTS = f"{TRANSITIONS}, hourly_rate string"
 _OPEN = "stay_id long, vehicle_id long, entry_ts timestamp_ntz"
 #: Outcomes that depend on the event alone, not on what came before it.
 REFUSED = ("missing_plate", "invalid_rate", "unknown_plate")
@@ -50,26 +52,27 @@ def append_transitions(
     waiting = spark.read.schema(GATE_FEED).parquet(release["events"]).where(F.col("ts") > _clock(upto)) if upto else spark.createDataFrame([], GATE_FEED)
     opened = spark.read.schema(_OPEN).parquet(release["open"]) if upto else spark.createDataFrame([], _OPEN)
     in_time = fresh.where(F.col("ts") > _clock(upto)) if upto else fresh
-    write_table(gate.distinct_events(in_time.unionByName(waiting)), f"{folder}/events")
-    kept = spark.read.schema(GATE_FEED).parquet(f"{folder}/events")
-    reached = kept.agg((F.max("ts") - F.expr(f"interval {delay}")).alias("final")).first()["final"]
+
+    # An outcome depends on earlier events only, so those up to the final time stand whatever follows.
+    write_table(gate.told_events(in_time.unionByName(waiting), vehicles, opened, default_rate), f"{folder}/events")
+    every = spark.read.schema(_EVENTS).parquet(f"{folder}/events")
+    reached = every.agg((F.max("ts") - F.expr(f"interval {delay}")).alias("final")).first()["final"]
     if reached is None:
         return
     final = max(filter(None, [upto, reached.isoformat(" ", "microseconds")]))
-
-    # An outcome depends on earlier events only, so those up to the final time stand whatever follows.
-    told = gate.told_events(kept, vehicles, opened, default_rate)
-    told = told.select("event_id", "ts", "plate", "kind", "vehicle_id", "outcome", "entry_ts", "fee")
     refused, settled = F.col("outcome").isin(*REFUSED), F.col("ts") <= _clock(final)
-    write_table(told.where(refused | settled), f"{folder}/told")
-    told = spark.read.schema(TRANSITIONS).parquet(f"{folder}/told")
-    latest = last_accepted(told.where(F.col("outcome") == F.lit("accepted")))
+    latest = last_accepted(every.where(settled & (F.col("outcome") == F.lit("accepted"))))
     entered = latest.where(F.col("_last.kind") == F.lit(gate.ENTRY)).select(F.col("_last.event_id").alias("stay_id"), "vehicle_id", F.col("_last.ts").alias("entry_ts"))
     write_table(opened.join(latest, "vehicle_id", "left_anti").select(entered.columns).unionByName(entered), f"{folder}/open")
 
-    new = told.where(~refused).unionByName(told.where(refused).join(waiting.select("event_id"), "event_id", "left_anti").select(told.columns))
+    new = every.where(refused | settled).drop("hourly_rate")
+    if upto:
+        # Refused events that waited were told when they arrived.
+        before = spark.read.schema(_EVENTS).parquet(release["events"]).where(refused & (F.col("ts") > _clock(upto)))
+        again = new.where(refused).join(before.select("event_id"), "event_id", "left_anti").select(new.columns)
+        new = new.where(~refused).unionByName(again)
     if release.get("begun") == batch and folder_names(spark, out):
-        new = new.join(spark.read.schema(TRANSITIONS).parquet(out).select("event_id"), "event_id", "left_anti").select(told.columns)
+        new = new.join(spark.read.schema(TRANSITIONS).parquet(out).select("event_id"), "event_id", "left_anti").select(new.columns)
     number = publish(spark, state, release | {"begun": batch}, after=number)
     write_table(new, out, "append")
     publish(spark, state, {"done": batch, "events": f"{folder}/events", "open": f"{folder}/open", "upto": final}, after=number)

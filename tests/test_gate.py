@@ -106,6 +106,21 @@ def test_told_exits_name_the_stay_they_close(spark, slice_rows):
     assert told.where("fee is not null").count() == run.exit_links.count() > 3
 
 
+@pytest.mark.parametrize("slice_rows", [1_000_000, 9])
+def test_told_events_count_copies_once(spark, slice_rows):
+    # Made-up events, each delivered one to three times; a vehicle's events often share their time.
+    pick, day = random.Random(4), dt.datetime(2024, 2, 1)
+    vehicles = spark.createDataFrame([(k, f"AAA{k}A11", "HATCH", "PRETO", "ANA", "Carro") for k in range(4)], VEHICLES)
+    opened = gate.open_part(spark.createDataFrame([(900 + k, k % 2, day - dt.timedelta(hours=k), None, None) for k in range(4)], STAYS))
+    events = [(k, day + dt.timedelta(hours=k // 6), pick.choice(["AAA0A11", "AAA0A11", "aaa1a11", "AAA2A11", "", None]), pick.choice(["ENTRY", "EXIT"]), pick.choice([None, "7"])) for k in range(60)]
+    copies = spark.createDataFrame([e for e in events for _ in range(pick.randint(1, 3))], GATE_FEED)
+    run = gate.apply_gate_log(spark.createDataFrame(events, GATE_FEED), vehicles, opened)
+    columns = ["event_id", "ts", "plate", "kind", "vehicle_id", "outcome", "entry_ts", "fee"]
+    wanted = run.events.join(run.exit_links, "event_id", "left").select(columns)
+    told = gate.told_events(copies, vehicles, opened, slice_rows=slice_rows).select(columns)
+    assert sorted(map(str, told.collect())) == sorted(map(str, wanted.collect()))
+
+
 def _compare_with_model(spark, root, slice_rows):
     lot = Lot(spark, root)
     vehicles, history, feed = lot.vehicles(), lot.stays(), lot.feed()
